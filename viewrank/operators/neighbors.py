@@ -48,12 +48,15 @@ def with_neighbors(
     carry: Sequence[str],
     want_next: bool = True,
     want_prev: bool = False,
+    keep_slice: bool = False,
 ) -> DataFrame:
     """Attach ``next_<c>``/``prev_<c>`` for each carried column, plus flags.
 
     ``has_next`` and ``has_prev`` tell whether the row has a neighbour in its
     group at all, since a neighbour's value may itself be null.  ``order`` must
     be consistent with ``bucket``: rows of a smaller bucket come first.
+    ``keep_slice`` keeps ``slice`` and ``slice_row`` (1-based row in slice),
+    from which a row's position in its whole group can be rebuilt.
     """
     sliced = df.withColumn(_BUCKET, bucket)
     full_order = list(order) + _tiebreak(df, list(key) + list(order_names))
@@ -85,5 +88,11 @@ def with_neighbors(
     fixes["has_next"] = F.col("has_next") | F.lead(F.lit(True)).over(w_edge).isNotNull()
     fixes["has_prev"] = F.col("has_prev") | F.lag(F.lit(True)).over(w_edge).isNotNull()
     edge = edge.withColumns(fixes)
-    drop = [_BUCKET, _RN, _FIRST, _LAST]
+    drop = [_FIRST, _LAST]
+    if keep_slice:
+        renames = {_BUCKET: "slice", _RN: "slice_row"}
+        inner = inner.withColumnsRenamed(renames)
+        edge = edge.withColumnsRenamed(renames)
+    else:
+        drop += [_BUCKET, _RN]
     return inner.drop(*drop).unionByName(edge.drop(*drop))
