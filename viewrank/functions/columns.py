@@ -40,7 +40,7 @@ def millis(text: Column | str) -> Column:
 def parse_day(text: Column | str) -> Column:
     """A ``yyyy-MM-dd`` text as DATE; null when it is anything else."""
     c = _col(text)
-    return F.when(c.rlike(_DAY_TEXT), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_DAY_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def item_key(url: Column | str, prefix_len: int = 18) -> Column:

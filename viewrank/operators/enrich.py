@@ -17,7 +17,7 @@ def typed_views(page_views: DataFrame) -> DataFrame:
     return page_views.select(
         "session_id",
         "url",
-        millis("timestamp").alias("ts_ms"),
+        millis(F.col("timestamp").cast("string")).alias("ts_ms"),
         F.col("partition").try_cast("date").alias("partition"),
     )
 
