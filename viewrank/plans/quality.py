@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from viewrank.functions import item_key, local_day, millis
 from viewrank.operators import dwell as dwell_ops
-from viewrank.operators import quality
-from viewrank.plans.rankings import load_branded_views
+from viewrank.operators import enrich, names, quality
+from viewrank.plans.rankings import TOP_X, load_branded_views, top_brands_by_count
 from viewrank.sources import tables
 
 POPULAR_ITEMS = 100
@@ -152,3 +152,17 @@ def approx_dwell_quantiles(
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def brand_name_normalization(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw brand spelling of the brand list and dictionary with its canonical name."""
+    return names.canonical_names(tables.brand_names(spark, base), tables.catalog_items(spark, base))
+
+
+def ranked_brands_by_views_canonical(spark: SparkSession, base: str, top_x: int = TOP_X) -> DataFrame:
+    """The by-count ranking after merging brand spellings into canonical names."""
+    dictionary = tables.catalog_items(spark, base)
+    mapping = names.canonical_names(tables.brand_names(spark, base), dictionary)
+    canonical = names.canonical_dictionary(dictionary, mapping)
+    views = enrich.branded_views(tables.page_views(spark, base), canonical)
+    return top_brands_by_count(views, top_x)
