@@ -183,3 +183,11 @@ def read_report(spark: SparkSession, dest: str, kind: str, run_date: dt.date) ->
     schema = schemas.REPORTS[kind]
     return spark.read.options(**_CSV_READ).option("enforceSchema", "false").schema(schema).csv(folder)
 
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path``; empty when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
