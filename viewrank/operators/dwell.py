@@ -44,13 +44,26 @@ def view_order(ts: str = "ts_ms") -> list[Column]:
     return [F.asc_nulls_first(ts), F.asc_nulls_first("url"), F.asc_nulls_first("brand_name")]
 
 
+VIEW_KEY = ["session_id", "ts_ms", "url", "brand_name"]
+
+
+def view_columns(views: DataFrame) -> DataFrame:
+    """Only what orders a visitor's views; the neighbour windows then shuffle and sort less."""
+    return views.select(*VIEW_KEY)
+
+
 def with_next_view(
     views: DataFrame,
     carry: tuple[str, ...] = ("ts_ms",),
     slice_ms: int = SLICE_MS,
     want_prev: bool = False,
 ) -> DataFrame:
-    """Each view with the next (and optionally previous) view of its visitor."""
+    """Each view with the next (and optionally previous) view of its visitor.
+
+    Columns beyond the ordering keys are carried through the windows and,
+    because the order must be total, break ties; project them away first
+    (``view_columns``) when they are not needed.
+    """
     return with_neighbors(
         views,
         key=["session_id"],

@@ -33,7 +33,7 @@ def brand_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     The ranking window has no partition, but it runs over one row per brand,
     a table that does not grow with the log.
     """
-    dwell = dwell_ops.with_dwell(load_branded_views(spark, base), tail="zero")
+    dwell = dwell_ops.with_dwell(dwell_ops.view_columns(load_branded_views(spark, base)), tail="zero")
     per_brand = dwell.groupBy("brand_name").agg(
         F.count(F.lit(1)).alias("views"),
         F.countDistinct("session_id").alias("sessions"),
@@ -102,7 +102,7 @@ def brand_affinity_lift(spark: SparkSession, base: str) -> DataFrame:
 
 def brand_transition_counts(views: DataFrame) -> DataFrame:
     """Consecutive views of a visitor that move to a different brand, counted."""
-    linked = dwell_ops.with_next_view(views, carry=("brand_name",))
+    linked = dwell_ops.with_next_view(dwell_ops.view_columns(views), carry=("brand_name",))
     moves = linked.filter(F.col("has_next") & ~F.col("brand_name").eqNullSafe(F.col("next_brand_name")))
     return moves.groupBy(
         F.col("brand_name").alias("from_brand"), F.col("next_brand_name").alias("to_brand")

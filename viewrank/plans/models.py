@@ -78,7 +78,7 @@ def brand_recommendations(spark: SparkSession, base: str) -> DataFrame:
 
 def brand_steps(views: DataFrame) -> DataFrame:
     """Each view followed by another view of the visitor: ``brand_name, next_brand_name, ts_ms``."""
-    linked = dwell_ops.with_next_view(views, carry=("brand_name",))
+    linked = dwell_ops.with_next_view(dwell_ops.view_columns(views), carry=("brand_name",))
     return linked.filter(
         F.col("has_next") & F.col("brand_name").isNotNull() & F.col("next_brand_name").isNotNull()
     ).select("brand_name", "next_brand_name", "ts_ms")

@@ -140,7 +140,7 @@ def approx_dwell_quantiles(
     so a hot brand never gathers its values in one place; every returned value
     is an actual dwell.
     """
-    linked = dwell_ops.with_next_view(load_branded_views(spark, base))
+    linked = dwell_ops.with_next_view(dwell_ops.view_columns(load_branded_views(spark, base)))
     gaps = linked.filter(F.col("has_next")).withColumn("dwell", F.col("next_ts_ms") - F.col("ts_ms"))
     gaps = gaps.filter(F.col("dwell").isNotNull())
     q = F.percentile_approx("dwell", [0.5, 0.9, 0.99], accuracy)

@@ -40,7 +40,7 @@ def brand_views(spark: SparkSession, base: str) -> DataFrame:
 
 def view_dwell(spark: SparkSession, base: str, tail: str = "zero") -> DataFrame:
     """Every branded view with the time until the session's next view."""
-    views = load_branded_views(spark, base)
+    views = dwell_ops.view_columns(load_branded_views(spark, base))
     return dwell_ops.with_dwell(views, tail=tail, as_of=REPORT_AS_OF).select(
         "session_id", "url", "brand_name", "ts_ms", "dwell"
     )
@@ -48,7 +48,7 @@ def view_dwell(spark: SparkSession, base: str, tail: str = "zero") -> DataFrame:
 
 def brand_time(spark: SparkSession, base: str) -> DataFrame:
     """Viewing time per session and brand; a session's last view earns nothing."""
-    views = load_branded_views(spark, base)
+    views = dwell_ops.view_columns(load_branded_views(spark, base))
     return ranking.brand_time(dwell_ops.with_dwell(views, tail="zero"))
 
 
@@ -78,7 +78,7 @@ def top_brands_by_time(
     cap_ms: int | None = None,
 ) -> DataFrame:
     """Each session's ``top_x`` brands by viewing time (the by-time report)."""
-    dwell = dwell_ops.with_dwell(views, tail=tail, as_of=as_of, cap_ms=cap_ms)
+    dwell = dwell_ops.with_dwell(dwell_ops.view_columns(views), tail=tail, as_of=as_of, cap_ms=cap_ms)
     return ranking.top_brands(ranking.brand_time(dwell), "time", top_x)
 
 

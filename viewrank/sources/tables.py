@@ -19,9 +19,20 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one Parquet table; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one Parquet table; column pruning and filters reach the scan.
+
+    A scan with fewer splits than the session has cores (a small file, or one
+    large row group) would leave cores idle for everything up to the first
+    shuffle, so it is spread round-robin over the cores.  Large tables scan in
+    many splits and are left as they are.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def page_views(spark: SparkSession, base: str) -> DataFrame:
