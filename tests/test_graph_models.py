@@ -113,3 +113,32 @@ def test_dwell_quantiles_within_rank_bounds(spark, sf001):
             hi = np.searchsorted(values, v, side="right")
             assert v in values
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_heavy_hitters_within_bounds(spark, sf001):
+    got = quality.heavy_hitter_items(spark, sf001).toPandas()
+    counts = duckdb_result(
+        sf001,
+        "SELECT substr(url, 19, 100) AS item_key, count(*) AS views FROM page_views "
+        "WHERE url IS NOT NULL GROUP BY 1",
+        ["page_views"],
+    )
+    n = counts["views"].sum()
+    truth = dict(zip(counts["item_key"], counts["views"]))
+    reported = dict(zip(got["item_key"], got["views_est"]))
+    assert {k for k, v in truth.items() if v >= 0.01 * n} <= set(reported)
+    assert all(truth[k] >= 0.009 * n for k in reported)
+    assert all(abs(v - truth[k]) <= 0.001 * n for k, v in reported.items())
+
+
+def test_sketch_on_many_small_partitions(spark):
+    from viewrank.operators import sketches
+    from pyspark.sql import functions as F
+
+    # Made-up keys: three heavy ones among thousands of rare ones.
+    rows = [(f"rare{i}",) for i in range(20_000)] + [("hot",)] * 900 + [("warm",)] * 300 + [("mild",)] * 215
+    df = spark.createDataFrame(rows, "k string").repartition(16)
+    got = {r["key"]: r["estimate"] for r in sketches.frequent_items(df, F.col("k"), 0.01, k=500).collect()}
+    n = len(rows)
+    assert {"hot", "warm"} <= set(got) and "rare1" not in got
+    assert abs(got["hot"] - 900) <= n / 501

@@ -1,0 +1,69 @@
+"""A one-pass, bounded-memory frequent-items sketch (mergeable Misra-Gries).
+
+Each task keeps at most ``k`` counters while it streams its rows in Arrow
+batches: a batch's counts are added, and whenever more than ``k`` keys are
+held, the (k+1)-th largest count is subtracted from all and keys at zero or
+below are dropped.  A key's counter then undercounts it by at most
+``n_task / (k+1)``.  Summaries from all tasks are added up on Spark, so the
+total undercount is at most ``N / (k+1)``.  Spark has no built-in for this,
+hence the pandas batches; the merge is an ordinary aggregation.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+COUNTERS = 2_000
+
+
+def _summarize(k: int):
+    """The per-task summarizer, referring only to pandas and numpy so it ships by value."""
+
+    def summarize(batches):
+        import numpy as np
+        import pandas as pd
+
+        counts: dict = {}
+        seen = 0
+        for pdf in batches:
+            keys = pdf["key"].dropna()
+            seen += len(keys)
+            for key, c in keys.value_counts().items():
+                counts[key] = counts.get(key, 0) + int(c)
+            if len(counts) > k:
+                values = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
+                cut = int(np.partition(values, len(values) - k - 1)[len(values) - k - 1])
+                counts = {key: c - cut for key, c in counts.items() if c > cut}
+        keys = list(counts) + [None]
+        yield pd.DataFrame(
+            {
+                "key": pd.Series(keys, dtype=object),
+                "count": pd.Series(list(counts.values()) + [0], dtype="int64"),
+                "seen": pd.Series([0] * len(counts) + [seen], dtype="int64"),
+            }
+        )
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, key: Column, share: float, k: int = COUNTERS) -> DataFrame:
+    """Keys holding at least ``share`` of the non-null keys, with estimated counts.
+
+    Returns ``key, estimate, total``.  Every key at or above the share is
+    returned; a returned key holds at least ``share - 1/(k+1)`` of the rows;
+    ``estimate`` is within ``total / (2(k+1))`` of the key's true count.
+    """
+    keyed = df.select(key.cast("string").alias("key"))
+    summaries = keyed.mapInPandas(_summarize(k), "key string, count long, seen long")
+    total = summaries.agg(F.sum("seen").alias("total")).withColumn("__one", F.lit(1))
+    merged = (
+        summaries.filter(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.sum("count").alias("lower"))
+        .withColumn("__one", F.lit(1))
+        .join(F.broadcast(total), "__one")
+    )
+    slack = F.col("total") / F.lit(k + 1)
+    kept = merged.filter(F.col("lower") + slack >= F.lit(share) * F.col("total"))
+    return kept.select("key", (F.col("lower") + slack / 2).alias("estimate"), "total")

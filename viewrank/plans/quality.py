@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewrank.functions import item_key, local_day, millis
 from viewrank.operators import dwell as dwell_ops
-from viewrank.operators import enrich, names, quality
+from viewrank.operators import enrich, names, quality, sketches
 from viewrank.plans.rankings import TOP_X, load_branded_views, top_brands_by_count
 from viewrank.sources import tables
 
@@ -109,18 +109,15 @@ def item_popularity_top(spark: SparkSession, base: str, top_k: int = POPULAR_ITE
 
 
 def heavy_hitter_items(spark: SparkSession, base: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """Item keys taking at least ``share`` of all views with a URL.
+    """Item keys taking at least ``share`` of all views with a URL, in one pass.
 
-    Counting is one aggregation, combined map-side before the shuffle, so
-    each task holds one counter per key it has seen; the total comes from the
-    same counts, and the threshold is applied with a one-row broadcast.
+    A mergeable frequent-items sketch keeps at most 2,000 counters per task;
+    estimates are within 0.025% of all views, so every key at 1% is reported
+    and none under 0.95%.
     """
     views = tables.page_views(spark, base).filter(F.col("url").isNotNull())
-    counts = views.groupBy(item_key("url").alias("item_key")).agg(F.count(F.lit(1)).alias("views"))
-    total = counts.agg(F.sum("views").alias("total")).withColumn("__one", F.lit(1))
-    joined = counts.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-    hits = joined.filter(F.col("views") >= F.lit(share) * F.col("total"))
-    return hits.select("item_key", F.col("views").cast("double").alias("views_est"))
+    hits = sketches.frequent_items(views, item_key("url"), share)
+    return hits.select(F.col("key").alias("item_key"), F.col("estimate").cast("double").alias("views_est"))
 
 
 def approx_sessions_per_brand(spark: SparkSession, base: str, rsd: float = SKETCH_RSD) -> DataFrame:
