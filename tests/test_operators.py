@@ -105,3 +105,23 @@ def test_item_key_and_day_text(spark):
     rows = df.select(item_key("url").alias("k"), parse_day("d").alias("day")).collect()
     assert [r["k"] for r in rows] == ["Ab12", "", None]
     assert [r["day"] for r in rows] == [dt.date(2024, 1, 2), None, None]
+
+
+def test_canonical_names_match_brute_force(spark, odd_dir):
+    from collections import Counter
+
+    from viewrank.operators import names
+
+    brands = spark.read.parquet(f"{odd_dir}/brand_names.parquet")
+    dictionary = spark.read.parquet(f"{odd_dir}/catalog_items.parquet")
+    raw = [r[0] for r in brands.collect()] + [r[0] for r in dictionary.collect() if r[0] is not None]
+    uses = Counter(raw)
+    by_key = {}
+    for value, n in uses.items():
+        if names.brand_key(value) == "":
+            continue
+        by_key.setdefault(names.brand_key(value), Counter())[names.spelling(value)] += n
+    best = {k: min(c, key=lambda s: (-c[s], s.encode("utf-8"))) for k, c in by_key.items()}
+    want = {v: best[names.brand_key(v)] for v in uses if names.brand_key(v) != ""}
+    got = {r["raw"]: r["canonical"] for r in names.canonical_names(brands, dictionary).collect()}
+    assert got == want

@@ -19,24 +19,30 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+# A scan split into fewer parts than this (at most one 128 MB split per part)
+# is spread round-robin before per-row work.
+SMALL_SCAN_SPREAD = 64
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
     """Read one Parquet table; column pruning and filters reach the scan.
 
-    A scan with fewer splits than the session has cores (a small file, or one
-    large row group) would leave cores idle for everything up to the first
-    shuffle, so it is spread round-robin over the cores.  Large tables scan in
-    many splits and are left as they are.
+    With ``spread``, a scan with fewer splits than the session has cores (a
+    small file, or one large row group) is spread round-robin over up to
+    ``SMALL_SCAN_SPREAD`` parts, so the per-row work before the first shuffle
+    does not run in one task.  Large tables scan in many splits and are left
+    as they are.
     """
     df = spark.read.parquet(table_path(base, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        target = min(spark.sparkContext.defaultParallelism, SMALL_SCAN_SPREAD)
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
     return df
 
 
 def page_views(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, PAGE_VIEWS)
+    return read_table(spark, base, PAGE_VIEWS, spread=True)
 
 
 def catalog_items(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +54,7 @@ def brand_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, LOG_LINES)
+    return read_table(spark, base, LOG_LINES, spread=True)
 
 
 def shared_dir(spark: SparkSession) -> str:
