@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from viewrank.plans import reports
+from viewrank.plans import rankings, reports
 from viewrank.sources import files
 from viewrank.streaming.incremental import session_brand_totals
 from viewrank.operators import enrich
@@ -91,7 +91,7 @@ def test_report_layout_and_rerun(spark, sf0001):
         reports.run_reports(spark, logs, dictionary, dest)
     reports.run_reports(spark, logs, dictionary, dest, mode="overwrite")
     views = enrich.branded_views(logs, dictionary)
-    expected = reports.top_brands_by_count(views).count() + reports.top_brands_by_time(views).count()
+    expected = rankings.top_brands_by_count(views).count() + rankings.top_brands_by_time(views).count()
     assert reports.read_tagged_reports(spark, dest, RUN_DATE).count() == expected
 
 
@@ -111,7 +111,7 @@ def test_resume_keeps_complete_and_rewrites_incomplete(spark, sf0001):
     by_time = files.read_report(spark, dest, "byTime", RUN_DATE)
     assert by_time.filter("session_id = 'made-up'").count() == 0
     views = enrich.branded_views(logs, dictionary)
-    assert by_time.count() == reports.top_brands_by_time(views).count()
+    assert by_time.count() == rankings.top_brands_by_time(views).count()
 
 
 def test_totals_of_whole_log(spark, sf0001):

@@ -101,3 +101,20 @@ def with_dwell(
         last = F.try_subtract(F.lit(end).cast("bigint"), F.col("ts_ms"))
     dwell = F.when(F.col("has_next"), gap).otherwise(last)
     return linked.withColumn("dwell", dwell).drop("next_ts_ms", "has_next", "has_prev")
+
+
+def pair_totals(
+    views: DataFrame,
+    tail: str = "legacy",
+    as_of: dt.datetime | int | None = None,
+    slice_ms: int = SLICE_MS,
+) -> DataFrame:
+    """Per (session, brand): view rows ``count`` and ``time`` with ``tail``, in one pass.
+
+    The dwell step keeps one row per view, so counting its rows gives the
+    by-count metric too: both reports need one scan and one neighbour pass.
+    """
+    dwell = with_dwell(view_columns(views), tail=tail, as_of=as_of, slice_ms=slice_ms)
+    return dwell.groupBy("session_id", "brand_name").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("dwell").alias("time")
+    )
