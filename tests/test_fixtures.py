@@ -1,4 +1,4 @@
-"""Hand-worked scenarios: the original job's own test session and edge cases.
+"""Hand-worked scenarios: one long session under every last-view rule, and edge cases.
 
 The rows are made up for these tests.  Expected values were worked out by
 hand from the rows; ``as_of`` is 2024-02-01T00:00:00Z throughout.
@@ -63,7 +63,7 @@ def test_parity_session(spark, tail):
     assert got == {"s0": PARITY_EXPECTED[tail]}
 
 
-def test_original_assertions(spark):
+def test_leaders_of_the_long_session(spark):
     views = parity_tables(spark)
     assert ranked(views, "count", None)["s0"][0][0] == "B"
     assert ranked(views, "time", "legacy")["s0"][0][0] == "R"

@@ -6,8 +6,8 @@ What the last view of a visitor earns is the ``tail`` choice:
 
 ``"legacy"``
     The end is the ``as_of`` instant in *seconds* minus the view's
-    milliseconds: a unit slip of the original job, kept because its rankings
-    depend on it.  The last-viewed brand sinks to the bottom of its visitor.
+    milliseconds: the unit slip of the legacy by-time report, kept so its
+    rankings can be reproduced.  The last-viewed brand sinks to the bottom of its visitor.
 ``"as_of"``
     The end is the ``as_of`` instant in milliseconds.
 ``"zero"``

@@ -2,7 +2,7 @@
 
 Every random choice is a hash of the seed and the row's own key (``draw``), so
 the same seed gives the same rows however the work is partitioned, and any
-size can be generated in parallel.  Timing follows the original sample data:
+size can be generated in parallel.  Timing follows the test-mode sample data:
 per day (and lane) a clock starts at local midnight and steps by 10 to 70
 seconds; each step before the next midnight is one view of a uniformly drawn
 visitor and item.
