@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewrank.functions import hour_of_day, local_day
 from viewrank.operators import dwell as dwell_ops
 from viewrank.operators import enrich, ranking, sessions
-from viewrank.plans.rankings import TOP_X, load_branded_views, top_brands_by_count, top_brands_by_time
+from viewrank.plans.rankings import TOP_X, load_branded_views, top_brands_by_count
 from viewrank.sources import tables
 
 # Midpoint of the January 2024 log month (2024-01-16 12:00 at UTC+3, 09:00 UTC):
@@ -282,12 +282,16 @@ def hourly_view_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def count_vs_time_agreement(spark: SparkSession, base: str, top_x: int = TOP_X) -> DataFrame:
-    """Whether each session's leader by views and by measured time agree."""
-    views = load_branded_views(spark, base)
-    by_count = top_brands_by_count(views, top_x).select(
+    """Whether each session's leader by views and by measured time agree.
+
+    Both rankings come from one set of per-(session, brand) totals, so the log
+    is scanned and walked once.
+    """
+    totals = dwell_ops.pair_totals(load_branded_views(spark, base), tail="zero")
+    by_count = ranking.top_brands(totals.drop("time"), "count", top_x).select(
         "session_id", "brand_name", F.col("rank").alias("c_rank"), F.lit(None).cast("int").alias("t_rank")
     )
-    by_time = top_brands_by_time(views, top_x, "zero").select(
+    by_time = ranking.top_brands(totals.drop("count"), "time", top_x).select(
         "session_id", "brand_name", F.lit(None).cast("int").alias("c_rank"), F.col("rank").alias("t_rank")
     )
     both = by_count.unionByName(by_time).groupBy("session_id", "brand_name").agg(
