@@ -21,12 +21,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.functions import MS_PER_HOUR, time_bucket
+from viewrank.functions import time_bucket
 from viewrank.operators.neighbors import with_neighbors
 
 TAILS = ("legacy", "as_of", "zero")
-# Default slice of a visitor's time line for the neighbour windows.
-SLICE_MS = MS_PER_HOUR
+# Default slice of a visitor's time line for the neighbour windows: one minute.
+# A visitor holding a third of a month of a 100 TB log still fills a slice
+# with under a gigabyte; sparse visitors' slices hold one or two views, which
+# all pass the small second window as slice edges.
+SLICE_MS = 60_000
 
 
 def as_of_millis(as_of: dt.datetime | int | None) -> int:
