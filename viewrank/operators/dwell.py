@@ -55,6 +55,16 @@ def view_columns(views: DataFrame) -> DataFrame:
     return views.select(*VIEW_KEY)
 
 
+def view_slice(slice_ms: int = SLICE_MS) -> Column:
+    """The slice of a view in its visitor's order: its minute, or its URL when untimed.
+
+    Views without a time come first and are ordered by URL, so their URL keeps
+    slices in view order; a visitor's untimed views then spread over slices too.
+    """
+    untimed_url = F.when(F.col("ts_ms").isNull(), F.coalesce(F.col("url"), F.lit(""))).otherwise(F.lit(""))
+    return F.struct(time_bucket("ts_ms", slice_ms).alias("t"), untimed_url.alias("u"))
+
+
 def with_next_view(
     views: DataFrame,
     carry: tuple[str, ...] = ("ts_ms",),
@@ -72,7 +82,7 @@ def with_next_view(
         key=["session_id"],
         order=view_order(),
         order_names=["ts_ms", "url", "brand_name"],
-        bucket=time_bucket("ts_ms", slice_ms),
+        bucket=view_slice(slice_ms),
         carry=list(carry),
         want_next=True,
         want_prev=want_prev,
