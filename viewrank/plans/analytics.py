@@ -316,3 +316,34 @@ def count_vs_time_agreement(spark: SparkSession, base: str, top_x: int = TOP_X)
         "shared",
     )
 
+
+
+def brand_dwell_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Measured viewing time and views per brand and local hour of the view.
+
+    Each view's dwell (time to the visitor's next view, nothing for the last)
+    is credited to the hour the view started; views without a time are left
+    out.
+    """
+    views = dwell_ops.view_columns(load_branded_views(spark, base))
+    dwell = dwell_ops.with_dwell(views, tail="zero").filter(F.col("ts_ms").isNotNull())
+    return dwell.groupBy(hour_of_day("ts_ms").alias("hour"), "brand_name").agg(
+        F.count(F.lit(1)).alias("views"), F.sum("dwell").alias("time")
+    )
+
+
+def session_switch_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per visitor, how often the next view is of another brand.
+
+    ``steps`` are views followed by another view of the visitor, ``switches``
+    those whose next view has a different brand (a missing brand is a brand),
+    ``switch_rate`` their ratio, null for a visitor with a single view.
+    """
+    linked = dwell_ops.with_next_view(dwell_ops.view_columns(load_branded_views(spark, base)), carry=("brand_name",))
+    switched = F.col("has_next") & ~F.col("brand_name").eqNullSafe(F.col("next_brand_name"))
+    per = linked.groupBy("session_id").agg(
+        F.count(F.when(F.col("has_next"), True)).alias("steps"),
+        F.count(F.when(switched, True)).alias("switches"),
+    )
+    rate = F.when(F.col("steps") > 0, F.col("switches") / F.col("steps"))
+    return per.withColumn("switch_rate", rate.cast("double"))
