@@ -347,3 +347,19 @@ def session_switch_rate(spark: SparkSession, base: str) -> DataFrame:
     )
     rate = F.when(F.col("steps") > 0, F.col("switches") / F.col("steps"))
     return per.withColumn("switch_rate", rate.cast("double"))
+
+
+def bot_traffic_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivered day, the views and the share of views from machine-speed sessions.
+
+    The bot list has one row per machine-speed session; adaptive execution
+    turns the left join against it into a broadcast when the list is small.
+    """
+    raw = _timed_views(spark, base)
+    bots = sessions.bot_sessions(raw).select("session_id", F.lit(True).alias("bot"))
+    tagged = raw.join(bots, "session_id", "left")
+    per = tagged.groupBy(F.col("partition").alias("day")).agg(
+        F.count(F.lit(1)).alias("views"),
+        F.count(F.when(F.col("bot"), True)).alias("bot_views"),
+    )
+    return per.withColumn("bot_share", (F.col("bot_views") / F.col("views")).cast("double"))
