@@ -163,3 +163,23 @@ def ranked_brands_by_views_canonical(spark: SparkSession, base: str, top_x: int
     canonical = names.canonical_dictionary(dictionary, mapping)
     views = enrich.branded_views(tables.page_views(spark, base), canonical)
     return top_brands_by_count(views, top_x)
+
+
+def catalog_brand_spelling_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per canonical brand, dictionary rows spelled otherwise, to guide catalog clean-up.
+
+    ``rows`` are the dictionary rows of the brand, ``drifted`` those whose raw
+    name is not exactly the canonical one, ``spellings`` the distinct raw names.
+    Null and blank names have no canonical brand and are left out.
+    """
+    dictionary = tables.catalog_items(spark, base)
+    mapping = names.canonical_names(tables.brand_names(spark, base), dictionary)
+    lookup = mapping.withColumnRenamed("raw", "brand_name")
+    if enrich.fits_broadcast(lookup, names.MAX_BROADCAST_SPELLINGS):
+        lookup = F.broadcast(lookup)
+    rows = dictionary.join(lookup, "brand_name")
+    return rows.groupBy(F.col("canonical").alias("brand_name")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("brand_name") != F.col("canonical"), True)).alias("drifted"),
+        F.countDistinct(F.col("brand_name").alias("raw")).alias("spellings"),
+    )
