@@ -18,7 +18,10 @@ def number_in_order(df: DataFrame, order: Sequence[Column], col: str = "position
     numbered inside their partition, and each partition's offset is the running
     total of the row counts before it: a table of one row per partition, which
     is broadcast back.  Rows tied on every sort key are interchangeable, so the
-    sort keys should cover every output column.
+    sort keys should cover every output column.  The counts and the rows read
+    the same range shuffle, which Spark runs once and reuses
+    (``spark.sql.exchange.reuse``, on by default); its partition bounds are
+    fixed when it first runs, so recomputed partitions land where they did.
     """
     ordered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     tagged = ordered.withColumns(
