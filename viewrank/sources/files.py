@@ -65,6 +65,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Create ``<folder>/_SUCCESS`` (an empty file), the mark ``is_complete`` looks for."""
+    fs, p = _fs_path(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """A folder written by Spark is complete once its job committed ``_SUCCESS``."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
