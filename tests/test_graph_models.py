@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from compare import duckdb_result
 
 from viewrank.operators import graph
@@ -142,3 +143,18 @@ def test_sketch_on_many_small_partitions(spark):
     n = len(rows)
     assert {"hot", "warm"} <= set(got) and "rare1" not in got
     assert abs(got["hot"] - 900) <= n / 501
+
+
+def test_components_of_a_long_path_are_whole(spark):
+    n = 2000
+    order = [(i * 701) % n for i in range(n)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    nodes = spark.range(n + 1).withColumnRenamed("id", "node")
+    got = {r["node"]: r["component"] for r in graph.connected_components(nodes, edges).collect()}
+    assert got == {**{i: 0 for i in range(n)}, n: n}
+
+
+def test_pagerank_raises_when_it_does_not_converge(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("c", "b", 1.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="not converged"):
+        graph.pagerank(edges, max_iter=10)

@@ -83,3 +83,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/viewrank-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read back.
+
+    Cuts the lineage as ``checkpoint()`` does, but computes ``df`` once and
+    survives the loss of any executor.  The files stay for as long as results
+    may read them; clear the shared folder between applications.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
