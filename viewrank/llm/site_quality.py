@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from viewrank.llm.texts import column
 from viewrank.sources.tables import stored
 
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 # The text classifier is fitted on at most so many labelled documents.
 TRAINING_ROWS = 20_000
+# Each step of the fit sends all weights from every task, so a few tasks fit faster than many.
+FIT_TASKS = 4
 KEEP_FROM = 0.5
 
 # Probabilities are kept this far from 0 and 1, so that sums of log odds stay finite.
@@ -42,20 +44,21 @@ def _vectors(df: DataFrame, text: str) -> DataFrame:
 def fit_text_classifier(labelled: DataFrame, text: str = "text", label: str = "good", rows: int = TRAINING_ROWS) -> LogisticRegressionModel:
     """A logistic regression on ``features``, from at most ``rows`` labelled texts.
 
-    Rows without a label are ignored.  Which rows are used depends on a hash of
-    the text alone, so every run fits the same model.
+    Rows without a label are ignored, and copies of a text count once (good only
+    if all are).  The texts with the smallest hashes are used, so every run
+    fits the same model.
     """
-    sample = (
-        labelled.select(column(text).alias("text"), column(label).cast("double").alias("label"))
-        .filter(F.col("label").isNotNull())
-        .orderBy(F.xxhash64("text"), "label")
-        .limit(rows)
-    )
+    known = labelled.select(
+        F.coalesce(column(text).cast("string"), F.lit("")).alias("text"), column(label).cast("double").alias("label")
+    ).filter(F.col("label").isNotNull())
+    known = known.withColumn("hash", F.xxhash64("text"))
+    last = known.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    sample = known.filter(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"), F.min("label").alias("label"))
     vectors = stored(_vectors(sample, "text").select("__features", "label"), "classifier")
     model = LogisticRegression(
-        featuresCol="__features", regParam=0.002, elasticNetParam=0.5, maxIter=60, standardization=False
+        featuresCol="__features", regParam=0.0005, elasticNetParam=0.5, maxIter=40, tol=1e-4, standardization=False
     )
-    return model.fit(vectors)
+    return model.fit(vectors.coalesce(FIT_TASKS))
 
 
 def score_texts(df: DataFrame, model: LogisticRegressionModel, text: str = "text") -> DataFrame:
