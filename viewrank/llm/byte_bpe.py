@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,13 +77,25 @@ def decode(df: DataFrame, ranks: str, ids: str = "ids", offsets: str = "offsets"
     )
 
 
+def round_trip(df: DataFrame, ranks: str, text: str = "text", keep=None) -> DataFrame:
+    """``df`` with ``n_tokens``, ``ids`` and ``decoded``, the bytes decoded from the ids again.
+
+    The same as ``encode`` followed by ``decode``, but one Python worker does
+    both, so tokens and offsets need not travel between two.
+    """
+
+    def both(texts: list[bytes]) -> list:
+        counts, ids, offsets = codec(ranks).encode(texts)
+        return [counts, ids, codec(ranks).decode(ids.to_pylist(), offsets.to_pylist())]
+
+    return add_columns(df, text, "n_tokens long, ids binary, decoded binary", lambda: both, keep)
+
+
 class Codec:
     """Encoder and decoder for one vocabulary of byte strings."""
 
-    def __init__(self, ranks: dict[bytes, int], classes: np.ndarray):
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.classes = classes
-        self.merger = PairMerger(ranks)
         self.single = np.array([ranks[bytes([i])] for i in range(256)])
         self.merged = Cache(self._merge)
         size = max(ranks.values()) + 1
@@ -94,6 +106,16 @@ class Codec:
         self.start = np.cumsum(self.length) - self.length
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
+    # Decoding needs neither of these, so they are made when first used.
+
+    @cached_property
+    def merger(self) -> PairMerger:
+        return PairMerger(self.ranks)
+
+    @cached_property
+    def classes(self) -> np.ndarray:
+        return character_classes()
+
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
         """The packed ids of each pre-token."""
         lengths = np.array([len(p) for p in pieces], np.int64)
@@ -232,7 +254,7 @@ def codec(ranks: str) -> Codec:
     """The codec of a rank file (base64 token and rank on each line), loaded once in each Python process."""
     with open(os.fspath(ranks), "rb") as lines:
         pairs = [line.split() for line in lines if line.strip()]
-    return Codec({base64.b64decode(token): int(rank) for token, rank in pairs}, character_classes())
+    return Codec({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
 @lru_cache(maxsize=1)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 # The cache of merged pieces starts anew beyond so many entries, to bound memory.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 250_000
 
 _NEVER = np.iinfo(np.int64).max
 

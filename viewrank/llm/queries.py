@@ -94,8 +94,7 @@ def token_totals(spark: SparkSession, base: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's byte-level BPE tokens and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode(read_table(spark, base, "documents"), ranks, keep=["doc_id"])
-    decoded = byte_bpe.decode(encoded, ranks, keep=["doc_id", "n_tokens", "ids"])
+    decoded = byte_bpe.round_trip(read_table(spark, base, "documents"), ranks, keep=["doc_id"])
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
