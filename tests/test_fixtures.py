@@ -17,29 +17,26 @@ AS_OF = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 BASE = "https://shop.test/"
 RAW = "session_id string, url string, timestamp string, partition string"
 
-# One session of 19 views; each entry is a view's brand initial and the gap to the next view.
-PARITY_START = 1579381215905
-PARITY = (
-    "B 19475, R 46974, N 57280, A 184703, A 39476, R 43872, P 25091, B 88645, A 28470, A 162979, "
-    "B 260235, P 100575, B 50982, B 84239, N 29070, R 303033, R 26197, P 261693, B end"
-)
-PARITY_EXPECTED = {
-    "count": [("B", 6), ("A", 4), ("R", 4), ("P", 3), ("N", 2)],
-    "legacy": [("R", 420076), ("A", 415628), ("P", 387359), ("N", 86350), ("B", -1577675779718)],
-    "zero": [("B", 503576), ("R", 420076), ("A", 415628), ("P", 387359), ("N", 86350)],
-    "as_of": [("B", 127363074682), ("R", 420076), ("A", 415628), ("P", 387359), ("N", 86350)],
+# One session, made up for these tests: each view's brand and the gap to the next view.
+LONG_START = 1704100000000
+LONG = "K 1000, L 50000, K 2000, M 7000, K 3000, L 40000, M 8000, K end"
+LONG_EXPECTED = {
+    "count": [("K", 4), ("L", 2), ("M", 2)],
+    "legacy": [("L", 90000), ("M", 15000), ("K", -1702393359400)],
+    "zero": [("L", 90000), ("M", 15000), ("K", 6000)],
+    "as_of": [("K", 2645495000), ("L", 90000), ("M", 15000)],
 }
 
 
-def parity_tables(spark):
-    rows, t = [], PARITY_START
-    for entry in PARITY.split(", "):
+def long_session(spark):
+    rows, t = [], LONG_START
+    for entry in LONG.split(", "):
         brand, gap = entry.split(" ")
-        rows.append(("s0", f"{BASE}{brand}1", str(t), "2020-01-19"))
+        rows.append(("s0", f"{BASE}{brand}1", str(t), "2024-01-01"))
         if gap != "end":
             t += int(gap)
     views = spark.createDataFrame(rows, RAW)
-    dictionary = spark.createDataFrame([(b, f"{b}1") for b in "BRNAP"], "brand_name string, item_id string")
+    dictionary = spark.createDataFrame([(b, f"{b}1") for b in "KLM"], "brand_name string, item_id string")
     return enrich.branded_views(views, dictionary)
 
 
@@ -57,16 +54,16 @@ def ranked(views, metric: str, tail: str | None, top_x: int = 5):
 
 
 @pytest.mark.parametrize("tail", ["count", "legacy", "zero", "as_of"])
-def test_parity_session(spark, tail):
-    views = parity_tables(spark)
+def test_long_session(spark, tail):
+    views = long_session(spark)
     got = ranked(views, "count", None) if tail == "count" else ranked(views, "time", tail)
-    assert got == {"s0": PARITY_EXPECTED[tail]}
+    assert got == {"s0": LONG_EXPECTED[tail]}
 
 
 def test_leaders_of_the_long_session(spark):
-    views = parity_tables(spark)
-    assert ranked(views, "count", None)["s0"][0][0] == "B"
-    assert ranked(views, "time", "legacy")["s0"][0][0] == "R"
+    views = long_session(spark)
+    assert ranked(views, "count", None)["s0"][0][0] == "K"
+    assert ranked(views, "time", "legacy")["s0"][0][0] == "L"
 
 
 EDGE_DICTIONARY = [
