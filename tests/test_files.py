@@ -41,8 +41,6 @@ def test_dictionary_round_trip_keeps_every_value(spark):
     back = files.read_dictionary(spark, path).collect()
     got = sorted(((r["brand_name"], r["item_id"]) for r in back), key=repr)
     want = sorted(rows, key=repr)
-    # An empty name cannot be told from a missing one in CSV; both read back as null.
-    want = [(None, i) if b == "" else (b, i) for b, i in want]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     header = open(glob.glob(os.path.join(path, "*.csv"))[0]).readline().strip()
     assert header == "brand_name,item_id"

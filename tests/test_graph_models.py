@@ -132,19 +132,6 @@ def test_heavy_hitters_within_bounds(spark, sf001):
     assert all(abs(v - truth[k]) <= 0.001 * n for k, v in reported.items())
 
 
-def test_sketch_on_many_small_partitions(spark):
-    from viewrank.operators import sketches
-    from pyspark.sql import functions as F
-
-    # Made-up keys: three heavy ones among thousands of rare ones.
-    rows = [(f"rare{i}",) for i in range(20_000)] + [("hot",)] * 900 + [("warm",)] * 300 + [("mild",)] * 215
-    df = spark.createDataFrame(rows, "k string").repartition(16)
-    got = {r["key"]: r["estimate"] for r in sketches.frequent_items(df, F.col("k"), 0.01, k=500).collect()}
-    n = len(rows)
-    assert {"hot", "warm"} <= set(got) and "rare1" not in got
-    assert abs(got["hot"] - 900) <= n / 501
-
-
 def test_components_of_a_long_path_are_whole(spark):
     n = 2000
     order = [(i * 701) % n for i in range(n)]

@@ -10,7 +10,7 @@ Layout:
 * ``functions``  column expressions (timestamp parsing, URL keys, local days)
 * ``sources``    table, CSV and text scans and sinks, raw log-line parsing
 * ``operators``  DataFrame -> DataFrame building blocks (join, dwell, ranking,
-  sessions, sketches, graphs, models, data quality, generators)
+  sessions, graphs, models, data quality, generators)
 * ``plans``      end-to-end jobs over a folder of tables, one per report
 * ``streaming``  Structured Streaming and incremental versions of the jobs
 """

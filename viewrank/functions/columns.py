@@ -52,20 +52,24 @@ def floor_div(value: Column, divisor: int) -> Column:
     """Integer floor division as BIGINT, correct for negative values too.
 
     The dividend is first rounded down to a multiple of the divisor, so the
-    quotient is exact for any millisecond instant a log can hold.
+    quotient is exact for any millisecond instant a log can hold.  Null where
+    the rounding leaves the range of BIGINT.
     """
-    return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
+    return (F.try_subtract(value, F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
 
 
 def local_day(ts_ms: Column | str, offset_ms: int = SITE_OFFSET_MS) -> Column:
-    """Calendar date of an epoch-millisecond instant at a fixed UTC offset."""
-    shifted = _col(ts_ms) + F.lit(offset_ms)
-    return F.date_from_unix_date(floor_div(shifted, MS_PER_DAY).cast("int"))
+    """Calendar date of an epoch-millisecond instant at a fixed UTC offset.
+
+    Null for numbers that are no date, such as an instant in nanoseconds.
+    """
+    shifted = F.try_add(_col(ts_ms), F.lit(offset_ms))
+    return F.date_from_unix_date(floor_div(shifted, MS_PER_DAY).try_cast("int"))
 
 
 def hour_of_day(ts_ms: Column | str, offset_ms: int = SITE_OFFSET_MS) -> Column:
     """Hour 0..23 of an epoch-millisecond instant at a fixed UTC offset."""
-    shifted = _col(ts_ms) + F.lit(offset_ms)
+    shifted = F.try_add(_col(ts_ms), F.lit(offset_ms))
     return F.pmod(floor_div(shifted, MS_PER_HOUR), F.lit(24)).cast("int")
 
 

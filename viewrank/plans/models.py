@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from viewrank.operators import dwell as dwell_ops
 from viewrank.operators import ranking
 from viewrank.operators.ordering import number_in_order
-from viewrank.plans.analytics import SECOND_HALF_START_MS
 from viewrank.plans.rankings import load_branded_views
 from viewrank.sources.tables import shared_dir
 
@@ -122,9 +121,8 @@ def next_brand_accuracy(model: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def next_brand_model(spark: SparkSession, base: str) -> DataFrame:
-    """The next-brand model trained on the first half of the month."""
-    steps = brand_steps(load_branded_views(spark, base))
-    return fit_next_brand(steps.filter(F.col("ts_ms") < F.lit(SECOND_HALF_START_MS)))
+    """The next-brand model trained on all views of the log."""
+    return fit_next_brand(brand_steps(load_branded_views(spark, base)))
 
 
 # ------------------------------------------------------------------ segments

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewrank.functions import item_key, local_day, millis
 from viewrank.operators import dwell as dwell_ops
-from viewrank.operators import enrich, names, quality, sketches
+from viewrank.operators import enrich, names, quality
 from viewrank.plans.rankings import TOP_X, load_branded_views, top_brands_by_count
 from viewrank.sources import tables
 
@@ -111,13 +111,17 @@ def item_popularity_top(spark: SparkSession, base: str, top_k: int = POPULAR_ITE
 def heavy_hitter_items(spark: SparkSession, base: str, share: float = HEAVY_SHARE) -> DataFrame:
     """Item keys taking at least ``share`` of all views with a URL, in one pass.
 
-    A mergeable frequent-items sketch keeps at most 2,000 counters per task;
-    estimates are within 0.025% of all views, so every key at 1% is reported
-    and none under 0.95%.
+    Spark's frequent-items sketch tracks 20,000 keys per task, whatever the
+    size of the log.  It never underestimates, so every key at ``share`` is
+    reported, and overestimates by under 0.05% of all views.
     """
-    views = tables.page_views(spark, base).filter(F.col("url").isNotNull())
-    hits = sketches.frequent_items(views, item_key("url"), share)
-    return hits.select(F.col("key").alias("item_key"), F.col("estimate").cast("double").alias("views_est"))
+    views = tables.page_views(spark, base).filter(F.col("url").isNotNull()).select(item_key("url").alias("key"))
+    most = int(2 / share)  # more keys than can reach the share
+    sketch = views.agg(F.count("key").alias("n"), F.expr(f"approx_top_k(key, {most}, 20000)").alias("top"))
+    hits = sketch.select("n", F.inline("top"))
+    return hits.filter(F.col("count") >= F.lit(share) * F.col("n")).select(
+        F.col("item").alias("item_key"), F.col("count").cast("double").alias("views_est")
+    )
 
 
 def approx_sessions_per_brand(spark: SparkSession, base: str, rsd: float = SKETCH_RSD) -> DataFrame:

@@ -82,7 +82,8 @@ def view_validation_split(spark: SparkSession, base: str) -> DataFrame:
         for path in (clean_path, quarantine_path)
         if files.path_exists(spark, path)
     ]
-    out = parts[0]
-    for part in parts[1:]:
+    # An empty log has neither part.
+    out = quality.classify_views(tables.page_views(spark, base)).limit(0)
+    for part in parts:
         out = out.unionByName(part)
     return out.select(*quality.RAW_COLUMNS, "ts_ms", "reason")

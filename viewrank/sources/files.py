@@ -22,6 +22,8 @@ _CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
+# What an empty string reads as until it is restored; no log or dictionary holds it.
+_EMPTY = "\x01empty\x01"
 _CSV_READ = {
     "header": "true",
     "quote": '"',
@@ -29,6 +31,8 @@ _CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    # A quoted empty value is an empty string, an unquoted one is null.
+    "emptyValue": _EMPTY,
     "mode": "FAILFAST",
 }
 
@@ -82,11 +86,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def write_logs(views: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the view log as one ``partition=yyyy-MM-dd`` folder of headed CSV per day.
 
-    Rows are first shuffled by day, so each day folder gets few files and every
-    task writes one day; readers then prune folders by day.
+    Rows are first shuffled by day, so each day folder gets few files; adaptive
+    execution splits a large day over several tasks and files.  Readers prune
+    folders by day.
     """
     out = views.select("session_id", "url", "timestamp", F.col("partition").cast("string").alias("partition"))
-    out.repartition("partition").write.mode(mode).options(**_CSV_WRITE).partitionBy("partition").csv(path)
+    out.hint("rebalance", "partition").write.mode(mode).options(**_CSV_WRITE).partitionBy("partition").csv(path)
+
+
+def _restored(df: DataFrame) -> DataFrame:
+    """``df`` with empty strings where the file has quoted empty values."""
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def read_logs(spark: SparkSession, path: str, layout: str = "hive") -> DataFrame:
@@ -100,11 +111,11 @@ def read_logs(spark: SparkSession, path: str, layout: str = "hive") -> DataFrame
     reader = spark.read.options(**_CSV_READ).option("enforceSchema", "false")
     if layout == "hive":
         df = reader.schema(schemas.LOG_FILE_NO_DAY).csv(path)
-        return df.select("session_id", "url", "timestamp", F.col("partition").cast("date"))
+        return _restored(df).select("session_id", "url", "timestamp", F.col("partition").cast("date"))
     if layout == "dated":
-        return reader.schema(schemas.LOGS).csv(f"{path.rstrip('/')}/*")
+        return _restored(reader.schema(schemas.LOGS).csv(f"{path.rstrip('/')}/*"))
     if layout == "file":
-        return reader.schema(schemas.LOGS).csv(path)
+        return _restored(reader.schema(schemas.LOGS).csv(path))
     raise ValueError(f"unknown layout {layout!r}")
 
 
@@ -118,7 +129,7 @@ def write_dictionary(dictionary: DataFrame, path: str, mode: str = "errorifexist
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed dictionary CSV, binding columns by header name."""
-    df = spark.read.options(**_CSV_READ).csv(path)
+    df = _restored(spark.read.options(**_CSV_READ).csv(path))
     return df.select(F.col("brand_name").cast("string"), F.col("item_id").cast("string"))
 
 
@@ -157,7 +168,8 @@ def write_report(
     there once Spark has committed it, so readers never see a partial report.
 
     ``mode``: ``"errorifexists"`` fails when the folder exists, ``"overwrite"``
-    replaces it, ``"resume"`` keeps a complete folder (one with ``_SUCCESS``)
+    replaces it once the new one is complete (the old one stays beside it under
+    a hidden name), ``"resume"`` keeps a complete folder (one with ``_SUCCESS``)
     and rewrites an incomplete one.
     """
     final = report_folder(dest, kind, run_date)
@@ -171,12 +183,11 @@ def write_report(
     rows = ranked.select(*columns).orderBy(F.asc_nulls_first("session_id"), F.asc("rank"))
     if single_file:
         rows = rows.coalesce(1)
-    if exists:
-        # An existing folder is replaced in place by Spark's overwrite.
-        rows.write.mode("overwrite").options(**_CSV_WRITE).csv(final)
-        return final
-    staging = f"{dest.rstrip('/')}/{kind}/_{run_date.isoformat()}.staging-{uuid.uuid4().hex[:12]}"
+    hidden = f"{dest.rstrip('/')}/{kind}/_{run_date.isoformat()}"
+    staging = f"{hidden}.staging-{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").options(**_CSV_WRITE).csv(staging)
+    if exists:
+        rename(spark, final, f"{hidden}.replaced-{uuid.uuid4().hex[:12]}")
     rename(spark, staging, final)
     return final
 
@@ -187,7 +198,7 @@ def read_report(spark: SparkSession, dest: str, kind: str, run_date: dt.date) ->
     if not is_complete(spark, folder):
         raise FileNotFoundError(f"no complete report at {folder}")
     schema = schemas.REPORTS[kind]
-    return spark.read.options(**_CSV_READ).option("enforceSchema", "false").schema(schema).csv(folder)
+    return _restored(spark.read.options(**_CSV_READ).option("enforceSchema", "false").schema(schema).csv(folder))
 
 
 

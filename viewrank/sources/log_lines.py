@@ -19,8 +19,8 @@ from viewrank.operators.neighbors import with_neighbors
 LOG_COLUMNS = ("session_id", "url", "timestamp", "partition")
 BOM = "\ufeff"
 # One CSV field: double-quoted (a doubled quote escapes a quote) or unquoted
-# without commas and quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# without commas and quotes.  Possessive, so that long fields need no stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 FOUR_FIELDS = rf"^({_FIELD}),({_FIELD}),({_FIELD}),({_FIELD})$"
 MAX_BROADCAST_FILES = 1_000_000
 # Lines per slice when each line is compared with the one before it.

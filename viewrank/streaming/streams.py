@@ -34,7 +34,7 @@ RAW_LINES = T.StructType(
 # Views before this instant (2023-12-01T00:00:00Z) are not part of the live log.
 LIVE_SINCE_MS = 1_701_388_800_000
 WATERMARK = "3 days"
-VISIT_IDLE = "1800001 milliseconds"
+VISIT_IDLE = "1800000 milliseconds"
 
 
 def _source(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -125,8 +125,10 @@ def read_ranking(spark: SparkSession, out: str) -> DataFrame:
 def _live_views(spark: SparkSession, landing: str, dictionary: DataFrame | None, files_per_batch: int):
     raw = _source(spark, landing, RAW_VIEWS, files_per_batch)
     views = enrich.branded_views(raw, dictionary) if dictionary is not None else enrich.typed_views(raw)
-    timed = views.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", WATERMARK)
-    return timed.filter(F.col("ts_ms").isNotNull() & (F.col("ts_ms") >= F.lit(LIVE_SINCE_MS)))
+    # Numbers beyond what a timestamp can hold are no time, and must not stop the stream.
+    time = F.when(F.abs(F.try_divide("ts_ms", F.lit(1000))) < F.lit(2**63 // 10**6), F.timestamp_millis("ts_ms"))
+    timed = views.withColumn("event_time", time).withWatermark("event_time", WATERMARK)
+    return timed.filter(F.col("event_time").isNotNull() & (F.col("ts_ms") >= F.lit(LIVE_SINCE_MS)))
 
 
 def start_hourly_brand_views_stream(
