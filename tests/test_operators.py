@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -125,3 +126,15 @@ def test_canonical_names_match_brute_force(spark, odd_dir):
     want = {v: best[names.brand_key(v)] for v in uses if names.brand_key(v) != ""}
     got = {r["raw"]: r["canonical"] for r in names.canonical_names(brands, dictionary).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_numbering_keeps_every_row_with_columns_beyond_the_sort(spark, reuse):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id % 1000 as k", "uuid() as other")
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = number_in_order(rows, [F.asc("k")], "pos").agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert tuple(got) == (1, 200_000, 200_000)

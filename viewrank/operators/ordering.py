@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewrank.sources.tables import stored
+
 _ROW_BITS = 33
 
 
@@ -17,13 +19,11 @@ def number_in_order(df: DataFrame, order: Sequence[Column], col: str = "position
     the table is range-partitioned by the sort (a distributed sort), rows are
     numbered inside their partition, and each partition's offset is the running
     total of the row counts before it: a table of one row per partition, which
-    is broadcast back.  Rows tied on every sort key are interchangeable, so the
-    sort keys should cover every output column.  The counts and the rows read
-    the same range shuffle, which Spark runs once and reuses
-    (``spark.sql.exchange.reuse``, on by default); its partition bounds are
-    fixed when it first runs, so recomputed partitions land where they did.
+    is broadcast back.  The sorted rows are written to the shared folder once,
+    so the counts and the rows cannot disagree about which partition a row is
+    in.  Rows tied on every sort key are numbered in any order.
     """
-    ordered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
+    ordered = stored(df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()), "numbering")
     tagged = ordered.withColumns(
         {
             "__part": F.shiftright("__mid", _ROW_BITS),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewrank.functions import hour_of_day, local_day
 from viewrank.operators import dwell as dwell_ops
 from viewrank.operators import enrich, ranking, sessions
-from viewrank.plans.rankings import TOP_X, load_branded_views, top_brands_by_count
+from viewrank.plans.rankings import TOP_X, load_branded_views
 from viewrank.sources import tables
 
 # Midpoint of the January 2024 log month (2024-01-16 12:00 at UTC+3, 09:00 UTC):
@@ -133,8 +133,8 @@ def ranked_brands_by_views_humans(spark: SparkSession, base: str, top_x: int = T
     """The by-count ranking without machine-speed sessions or views lacking a session."""
     views = load_branded_views(spark, base).filter(F.col("session_id").isNotNull())
     bots = sessions.bot_sessions(_timed_views(spark, base)).select("session_id")
-    humans = views.join(bots, "session_id", "left_anti")
-    return top_brands_by_count(humans, top_x)
+    counts = ranking.brand_views(views).join(bots, "session_id", "left_anti")
+    return ranking.top_brands(counts, "count", top_x)
 
 
 def daily_ranked_brands(spark: SparkSession, base: str, top_x: int = TOP_X) -> DataFrame:
@@ -284,10 +284,10 @@ def hourly_view_profile(spark: SparkSession, base: str) -> DataFrame:
 def count_vs_time_agreement(spark: SparkSession, base: str, top_x: int = TOP_X) -> DataFrame:
     """Whether each session's leader by views and by measured time agree.
 
-    Both rankings come from one set of per-(session, brand) totals, so the log
-    is scanned and walked once.
+    Both rankings come from one stored set of per-(session, brand) totals, so
+    the log is scanned and walked once.
     """
-    totals = dwell_ops.pair_totals(load_branded_views(spark, base), tail="zero")
+    totals = tables.stored(dwell_ops.pair_totals(load_branded_views(spark, base), tail="zero"), "agreement")
     by_count = ranking.top_brands(totals.drop("time"), "count", top_x).select(
         "session_id", "brand_name", F.col("rank").alias("c_rank"), F.lit(None).cast("int").alias("t_rank")
     )
@@ -357,9 +357,9 @@ def bot_traffic_daily(spark: SparkSession, base: str) -> DataFrame:
     """
     raw = _timed_views(spark, base)
     bots = sessions.bot_sessions(raw).select("session_id", F.lit(True).alias("bot"))
-    tagged = raw.join(bots, "session_id", "left")
-    per = tagged.groupBy(F.col("partition").alias("day")).agg(
-        F.count(F.lit(1)).alias("views"),
-        F.count(F.when(F.col("bot"), True)).alias("bot_views"),
+    counts = raw.groupBy("session_id", F.col("partition").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    per = counts.join(bots, "session_id", "left").groupBy("day").agg(
+        F.sum("n").alias("views"),
+        F.coalesce(F.sum(F.when(F.col("bot"), F.col("n"))), F.lit(0)).alias("bot_views"),
     )
     return per.withColumn("bot_share", (F.col("bot_views") / F.col("views")).cast("double"))
