@@ -9,7 +9,7 @@ by the names in the file's own header line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions import millis, parse_day
@@ -62,6 +62,18 @@ def file_headers(log_lines: DataFrame) -> DataFrame:
     return heads.withColumn("header_ok", valid).withColumns(positions)
 
 
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all log files below ``path`` as ``file, line_no, line``.
+
+    Line numbers need a file's lines together, so each file is read as a whole
+    by one task; keep files well below a task's memory.
+    """
+    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    text = whole.select(F.col("_metadata.file_path").alias("file"), F.regexp_replace("value", "\n\\z", "").alias("text"))
+    lines = text.select("file", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+    return lines.select("file", (F.col("at") + 1).cast("long").alias("line_no"), "line")
+
+
 def parse_log_lines(log_lines: DataFrame) -> DataFrame:
     """Every line after the header, classified and, when good, typed.
 
