@@ -7,12 +7,14 @@ visits, machine-speed sessions and visitor profiles.  Each function takes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewrank.functions import hour_of_day, local_day
+from viewrank.functions import hour_of_day, local_day, millis
 from viewrank.operators import dwell as dwell_ops
-from viewrank.operators import enrich, ranking, sessions
+from viewrank.operators import changes, enrich, ranking, sessions
 from viewrank.plans.rankings import TOP_X, load_branded_views
 from viewrank.sources import tables
 
@@ -21,6 +23,7 @@ from viewrank.sources import tables
 SECOND_HALF_START_MS = 1_705_395_600_000
 TOP_SESSIONS_PER_BRAND = 10
 STRONG_AUDIENCE = 100
+CHECKOUT_URL = "https://shop.test/checkout"
 
 
 def _one_row_key(df: DataFrame) -> DataFrame:
@@ -70,16 +73,18 @@ def _session_brands(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def co_view_pairs(pairs: DataFrame) -> DataFrame:
+def co_view_pairs(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Visitors per brand pair from distinct (session, brand) rows.
 
+    ``within`` names columns of the visitor to count separately by.
+
     The self-join is on the session after de-duplication, so a visitor
     contributes at most (brands choose 2) rows, however many views it has.
     """
-    a = pairs.select("session_id", F.col("brand_name").alias("brand_a"))
+    a = pairs.select("session_id", *within, F.col("brand_name").alias("brand_a"))
     b = pairs.select("session_id", F.col("brand_name").alias("brand_b"))
     joined = a.join(b, "session_id").filter(F.col("brand_a") < F.col("brand_b"))
-    return joined.groupBy("brand_a", "brand_b").agg(F.count(F.lit(1)).alias("sessions"))
+    return joined.groupBy(*within, "brand_a", "brand_b").agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def brand_co_view_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -363,3 +368,72 @@ def bot_traffic_daily(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("bot"), F.col("n"))), F.lit(0)).alias("bot_views"),
     )
     return per.withColumn("bot_share", (F.col("bot_views") / F.col("views")).cast("double"))
+
+
+def daily_report_changes(spark: SparkSession, base: str, top_x: int = TOP_X) -> DataFrame:
+    """After each delivered day, what changed in visitors' most-viewed brands since the last report."""
+    views = tables.page_views(spark, base).select("session_id", "url", F.col("partition").alias("run_date"))
+    branded = enrich.attach_brands(views, tables.catalog_items(spark, base))
+    daily = branded.groupBy("session_id", "run_date", "brand_name").agg(F.count(F.lit(1)).alias("count"))
+    return changes.rank_changes(daily, top_x)
+
+
+def weekly_retention(views: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Visitors who return to a brand, by the week they first viewed it and weeks since.
+
+    ``views`` has ``session_id, brand_name, day``; days outside the range are
+    ignored.  Weeks start on Monday.  Every cohort has a row for each week up
+    to the range's last, also where nobody returned.
+    """
+    rows = views.filter(
+        F.col("session_id").isNotNull()
+        & F.col("brand_name").isNotNull()
+        & F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    )
+    monday = lambda day: F.trunc(day, "week")
+    # One row per visitor and brand, with the few weeks of their views.
+    visitors = rows.groupBy("brand_name", "session_id").agg(F.collect_set(monday("day")).alias("weeks"))
+    returns = (
+        visitors.select("brand_name", F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+        .groupBy("brand_name", "cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("later"))
+        .agg(F.count(F.lit(1)).alias("returned"))
+    )
+    cohorts = returns.groupBy("brand_name", "cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("later", "returned"))).alias("returned")
+    )
+    last = (F.date_diff(monday(F.lit(last_day).cast("date")), "cohort_week") / 7).cast("int")
+    filled = cohorts.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), last)))
+    size = F.col("returned")[0]
+    returned = F.coalesce(F.try_element_at("returned", F.col("weeks_later")), F.lit(0))
+    return filled.select(
+        "brand_name",
+        "cohort_week",
+        "weeks_later",
+        size.alias("cohort_sessions"),
+        returned.cast("bigint").alias("returned"),
+        (returned / size).alias("retention"),
+    )
+
+
+def brand_weekly_retention(
+    spark: SparkSession, base: str, first_day: str = "2024-01-01", last_day: str = "2024-01-31"
+) -> DataFrame:
+    """Per brand and week of discovery, how many visitors come back in later weeks of the log month."""
+    views = load_branded_views(spark, base).withColumn("day", local_day("ts_ms"))
+    return weekly_retention(views, first_day, last_day)
+
+
+def checkout_brand_attribution(spark: SparkSession, base: str, checkout_url: str = CHECKOUT_URL) -> DataFrame:
+    """Checkout views credited to the brand looked at last before them in the same visit."""
+    views = tables.page_views(spark, base).select(
+        "session_id",
+        "url",
+        millis("timestamp").alias("ts_ms"),
+        F.struct("timestamp", "partition").alias("delivery"),
+    )
+    # Of an item's brands only the greatest can be credited, so each line stays one row.
+    items = tables.catalog_items(spark, base).groupBy("item_id").agg(F.max("brand_name").alias("brand_name"))
+    credited = sessions.credited_brands(enrich.attach_brands(views, items), checkout_url)
+    return credited.groupBy("brand_name").agg(
+        F.sum("goals").alias("checkouts"), F.count(F.lit(1)).alias("sessions")
+    )

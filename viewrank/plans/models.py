@@ -12,7 +12,8 @@ from viewrank.operators import dwell as dwell_ops
 from viewrank.operators import ranking
 from viewrank.operators.ordering import number_in_order
 from viewrank.plans.rankings import load_branded_views
-from viewrank.sources.tables import shared_dir
+from viewrank.plans.analytics import co_view_pairs
+from viewrank.sources.tables import shared_dir, stored
 
 RECOMMENDATIONS = 5
 SEGMENTS = 8
@@ -153,3 +154,30 @@ def segment_sessions(views: DataFrame, k: int = SEGMENTS, seed: int = MODEL_SEED
 def session_segments(spark: SparkSession, base: str) -> DataFrame:
     """Visitors clustered into eight segments by their brand shares."""
     return segment_sessions(load_branded_views(spark, base))
+
+
+def affinity_by_segment(views: DataFrame, segments: DataFrame) -> DataFrame:
+    """Lift of each brand pair among the visitors of each segment.
+
+    ``segments`` gives each visitor one ``segment``.  A pair has a row in every
+    segment where a visitor viewed both brands; the counts behind the lift are
+    returned with it.
+    """
+    brands = _known(views).select("session_id", "brand_name").distinct().join(segments, "session_id")
+    brands = stored(brands, "segment-brands")
+    sizes = brands.groupBy("segment").agg(F.countDistinct("session_id").alias("segment_sessions"))
+    reach = brands.groupBy("segment", "brand_name").agg(F.count(F.lit(1)).alias("n"))
+    of_a = reach.select("segment", F.col("brand_name").alias("brand_a"), F.col("n").alias("sessions_a"))
+    of_b = reach.select("segment", F.col("brand_name").alias("brand_b"), F.col("n").alias("sessions_b"))
+    pairs = co_view_pairs(brands, within=["segment"])
+    pairs = pairs.join(of_a, ["segment", "brand_a"]).join(of_b, ["segment", "brand_b"]).join(sizes, "segment")
+    lift = F.col("sessions") * F.col("segment_sessions") / (F.col("sessions_a") * F.col("sessions_b"))
+    return pairs.select(
+        "segment", "brand_a", "brand_b", "sessions", "sessions_a", "sessions_b", "segment_sessions", lift.alias("lift")
+    )
+
+
+def brand_affinity_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Brand pairs that go together within each visitor segment, to target campaigns."""
+    views = _known(load_branded_views(spark, base))
+    return affinity_by_segment(views, segment_sessions(views))
