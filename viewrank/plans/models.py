@@ -141,7 +141,9 @@ def brand_share_vectors(views: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("item", "share"))).alias("m")
     )
     dense = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0)))
-    return per.select("session_id", array_to_vector(dense).alias("features"))
+    # A visitor of no known brand has a share of 0 in each.
+    everyone = totals.select("session_id").filter(F.col("session_id").isNotNull()).join(per, "session_id", "left")
+    return everyone.select("session_id", array_to_vector(dense).alias("features"))
 
 
 def segment_sessions(views: DataFrame, k: int = SEGMENTS, seed: int = MODEL_SEED) -> DataFrame:
