@@ -23,7 +23,7 @@ _EDGE = 1e-6
 
 
 def features(text: Column) -> Column:
-    """The distinct words of a text and their distinct shapes.
+    """The distinct words of a text, without punctuation, and the shapes of its white-space separated parts.
 
     A shape replaces runs of small and capital letters and of digits by one
     sign each, so it shows the punctuation, symbols and capitals of words never
@@ -31,7 +31,7 @@ def features(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"\p{Ll}+", "a"), r"\p{Lu}+", "A"), r"\p{N}+", "0")
-    words = F.array_distinct(F.split(F.lower(text), r"\s+"))
+    words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"))
     shapes = F.transform(F.array_distinct(F.split(shape, r"\s+")), lambda s: F.concat(F.lit("\t"), s))
     return F.concat(words, shapes)
 
