@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewrank.functions import local_day
 from viewrank.operators import synthetic
+from viewrank.plans import reports
 
 BRANDS = ["Nike", "Puma", "Adidas", "Ray", "Ab", "Ab ", "  ", "", "Pumas", "Café Noir"]
 
@@ -70,3 +71,18 @@ def test_same_rows_at_any_parallelism(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
+
+
+def test_sample_reports_of_another_site(spark, tmp_path):
+    brands = spark.createDataFrame([("Avalon",), ("Bo",), (" ",)], "brand_name string")
+    site = "https://a-much-longer-address.shop.test/"
+    samples, dest = str(tmp_path / "samples"), str(tmp_path / "reports")
+    start = dt.date(2023, 12, 30)
+    reports.run_sample_reports(
+        spark, brands, samples, dest, n_sessions=7, start_day=start, days=3, base_url=site
+    )
+    days = sorted(p.name for p in (tmp_path / "samples/logs").iterdir() if p.is_dir())
+    assert days == ["partition=2023-12-30", "partition=2023-12-31", "partition=2024-01-01"]
+    rows = reports.read_tagged_reports(spark, dest, reports.run_date_of(reports.REPORT_AS_OF)).collect()
+    assert {r.brand_name for r in rows} == {"Avalon", "Bo"}
+    assert len({r.session_id for r in rows}) == 7
