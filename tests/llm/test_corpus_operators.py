@@ -294,3 +294,19 @@ def test_url_lists_match_a_check_of_every_rule(spark):
         fits = [(len(h + (p or "")), h + (p or ""), v) for h, p, v in rules if ("." + host).endswith("." + h) and path.startswith(p or "")]
         best = max(fits, default=(0, None, "allow"))
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == (host, path, *best[1:])
+
+
+def test_documents_are_kept_when_nothing_is_labelled(spark):
+    model = site_quality.fit_text_classifier(spark.createDataFrame([], "text string, good boolean"))
+    docs = spark.createDataFrame([(1, "some text", "s", "en"), (2, None, None, None)], "doc_id int, text string, source string, lang string")
+    found = site_quality.classify(docs, model).collect()
+    assert {(r.doc_id, r.quality, r.kept) for r in found} == {(1, 0.5, True), (2, 0.5, True)}
+
+
+def test_an_insult_counts_whatever_follows_it(spark):
+    # Made-up texts: the insult is seen alone in training and before punctuation afterwards.
+    rows = [(f"word{i} you moron word{i + 1}", False) for i in range(40)] + [(f"word{i} you friend word{i + 1}", True) for i in range(40)]
+    model = site_quality.fit_text_classifier(spark.createDataFrame(rows, "text string, good boolean"))
+    docs = spark.createDataFrame([("so you Moron, word3",), ("so you friend, word3",)], "text string")
+    scores = {r.text: r.text_score for r in site_quality.score_texts(docs, model).collect()}
+    assert scores["so you Moron, word3"] < 0.5 < scores["so you friend, word3"]

@@ -41,18 +41,20 @@ def _vectors(df: DataFrame, text: str) -> DataFrame:
     return hashed.transform(df.withColumn("__words", features(column(text).cast("string")))).drop("__words")
 
 
-def fit_text_classifier(labelled: DataFrame, text: str = "text", label: str = "good", rows: int = TRAINING_ROWS) -> LogisticRegressionModel:
+def fit_text_classifier(labelled: DataFrame, text: str = "text", label: str = "good", rows: int = TRAINING_ROWS) -> LogisticRegressionModel | None:
     """A logistic regression on ``features``, from at most ``rows`` labelled texts.
 
     Rows without a label are ignored, and copies of a text count once (good only
     if all are).  The texts with the smallest hashes are used, so every run
-    fits the same model.
+    fits the same model.  Without any labelled text there is no model (None).
     """
     known = labelled.select(
         F.coalesce(column(text).cast("string"), F.lit("")).alias("text"), column(label).cast("double").alias("label")
     ).filter(F.col("label").isNotNull())
     known = known.withColumn("hash", F.xxhash64("text"))
     last = known.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    if last is None:
+        return None
     sample = known.filter(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"), F.min("label").alias("label"))
     vectors = stored(_vectors(sample, "text").select("__features", "label"), "classifier")
     model = LogisticRegression(
@@ -61,8 +63,10 @@ def fit_text_classifier(labelled: DataFrame, text: str = "text", label: str = "g
     return model.fit(vectors.coalesce(FIT_TASKS))
 
 
-def score_texts(df: DataFrame, model: LogisticRegressionModel, text: str = "text") -> DataFrame:
-    """``df`` with ``text_score``, the probability that a text is good by its words."""
+def score_texts(df: DataFrame, model: LogisticRegressionModel | None, text: str = "text") -> DataFrame:
+    """``df`` with ``text_score``, the probability that a text is good by its words; 0.5 without a model."""
+    if model is None:
+        return df.withColumn("text_score", F.lit(0.5))
     quiet = model.copy().setFeaturesCol("__features").setPredictionCol("").setRawPredictionCol("").setProbabilityCol("__p")
     scored = quiet.transform(_vectors(df, text))
     return scored.withColumn("text_score", vector_to_array("__p")[1]).drop("__p", "__features")
@@ -70,7 +74,7 @@ def score_texts(df: DataFrame, model: LogisticRegressionModel, text: str = "text
 
 def classify(
     df: DataFrame,
-    model: LogisticRegressionModel,
+    model: LogisticRegressionModel | None,
     text: str = "text",
     host: str = "source",
     path: str = "lang",
@@ -89,7 +93,8 @@ def classify(
 
     Null hosts and paths are sites of their own.  A null text is scored as an
     empty one.  Repeated rows count repeatedly and get equal results; columns
-    of the new names are replaced; an empty table stays empty.
+    of the new names are replaced; an empty table stays empty.  Without a model
+    nothing speaks against a text: all have the quality 0.5 and are kept by default.
     """
     taken = {"text_score", "site_score", "quality", "kept"}
     scored = score_texts(df.select(*[column(c) for c in df.columns if c.lower() not in taken]), model, text)
