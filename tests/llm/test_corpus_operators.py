@@ -231,6 +231,29 @@ def test_notices(spark):
     assert sorted(got) == [(1, "MIT", True), (2, "MIT", False)] + [(3, "MIT", True)] * 3
 
 
+def test_notices_name_their_licence():
+    # Made-up notices, each with the licences to be found in it.
+    expected = {
+        "Released under the BSD License.": ["BSD"],
+        "Released under the Artistic License.": [],
+        "Released under the Artistic License. MIT": [],
+        "This work is licensed under the GNU General Public License, version 2.": [],
+        "This work is licensed under the GNU General Public License v3.": ["GPL-3.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": [],
+        "This work is licensed under the GNU Library General Public License, version 2.": [],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-SA 4.0.": [],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+    }
+    scanner = licenses.Scanner(licenses.NOTICES)
+    assert {text: [f[0] for f in scanner.scan(text)] for text in expected} == expected
+
+
 def test_classifier_finds_bad_words_and_bad_sites(spark):
     rnd = random.Random(7)
     words = [f"word{i}" for i in range(80)]

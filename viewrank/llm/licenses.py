@@ -6,42 +6,54 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from viewrank.llm.texts import column, groups
 
-# Common wordings of licence notices.
+# Common wordings of licence notices.  Words in square brackets tell a licence
+# from others: they must all be there, next to each other.
 NOTICES = {
     "MIT": (
-        "Released under the MIT License.",
+        "Released under the [MIT] License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+        "associated documentation files (the \"Software\"), to [deal in] the Software without restriction, including "
         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
         "copies of the Software, and to permit persons to whom the Software is furnished to do so",
     ),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the [Apache License, Version 2].0.",
+        "Licensed under the [Apache 2].0 License.",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
     "BSD": (
+        "Released under the [BSD] License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
 }
+for _name, _kind, _version in (
+    ("GPL-3.0", "General", "3"),
+):
+    NOTICES[_name] = (
+        f"This work is licensed under the [GNU {_kind} Public License, version {_version}].",
+        f"This work is licensed under [the {_kind} Public License, version {_version}].",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the [GNU {_kind} "
+        f"Public License] as published by the Free Software Foundation, either [version {_version}] of the License, or "
+        "(at your option) any later version.",
+    )
+for _name, _kind in (
+    ("BY", "Attribution"),
+    ("BY-NC", "Attribution-NonCommercial"),
+):
+    for _version in "4":
+        NOTICES[f"CC-{_name}-{_version}.0"] = (
+            f"Licensed under [CC {_name} {_version}].0.",
+            f"This work is licensed under a Creative Commons [{_kind} {_version}].0 International License.",
+        )
 # Share of a notice's words that must be found in order.
 COVERAGE = 0.8
 
@@ -59,11 +71,15 @@ def find_notices(
 
     A notice is found where at least ``coverage`` of a template's words stand
     in the template's order within a stretch of its length, give or take the
-    words that may be missing.  Words are runs of letters and digits, and case
-    is ignored; positions count words from 0.  Of overlapping finds of one
-    licence the best covered one is returned, then the first.  Texts without
-    notices, null ones included, have no rows; repeated rows are searched
-    alike, and other columns are ignored.
+    words that may be missing.  Words that a template has in square brackets
+    may not be missing: they name the licence.  How they are split into words
+    is ignored there ("Non-Commercial"), and "version" may be "v" or left out.
+    Words are runs of letters and digits, and case is ignored; positions count
+    words from 0.  Of overlapping finds the best covered one is returned, then
+    the longest, then the first; those of two licences that are both named,
+    in different places, are both returned.  Texts without notices, null ones
+    included, have no rows; repeated rows are searched alike, and other
+    columns are ignored.
     """
     source = df.select(column(id).alias("id"), column(text).cast("string").alias("text"))
     schema = f"`id` {source.schema['id'].dataType.simpleString()}, license string, coverage double, first_word long, last_word long"
@@ -82,47 +98,84 @@ def find_notices(
     return source.mapInArrow(run, schema).withColumnRenamed("id", id)
 
 
+class Template(NamedTuple):
+    """The words of a notice, and the stretches of them that must be found whole."""
+
+    license: str
+    words: list[str]
+    names: list[tuple[int, int, set[str]]]  # first word, word after the last, spellings without spaces
+
+
+class Find(NamedTuple):
+    license: str
+    coverage: float
+    n_words: int
+    first: int
+    last: int
+    named: tuple[int, int]  # first and last word of what names the licence
+
+    def excludes(self, other: Find) -> bool:
+        """Whether both claim the same words of a text."""
+        (a, b), (c, d) = (self.named, other.named) if self.license != other.license else (self[3:5], other[3:5])
+        return a <= d and c <= b
+
+
+def template(license: str, notice: str) -> Template:
+    """The template of a notice with its naming words in square brackets."""
+    words: list[str] = []
+    names = []
+    for i, part in enumerate(re.split(r"[\[\]]", notice.lower())):
+        new = _WORD.findall(part)
+        if i % 2 and new:
+            spellings = {"".join(new)}
+            for at, word in enumerate(new):
+                if at and word in ("version", "v"):
+                    spellings |= {"".join([*new[:at], v, *new[at + 1 :]]) for v in ("version", "v", "")}
+            names.append((len(words), len(words) + len(new), spellings))
+        words += new
+    return Template(license, words, names)
+
+
 class Scanner:
     """Searches texts for the notices of several licences."""
 
     def __init__(self, notices: Mapping[str, tuple[str, ...]], coverage: float = COVERAGE):
-        self.templates = [(name, _WORD.findall(t.lower())) for name, texts in notices.items() for t in texts]
-        self.vocabulary = {w for _, words in self.templates for w in words}
+        self.templates = [template(name, t) for name, texts in notices.items() for t in texts]
+        self.vocabulary = {w for t in self.templates for w in t.words}
         self.coverage = coverage
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """``(license, coverage, first word, last word)`` of every notice in ``text``."""
         words = _WORD.findall(text.lower())
         known = self.vocabulary.intersection(words)
-        possible = [
-            (name, template)
-            for name, template in self.templates
-            if sum(w in known for w in template) >= self.coverage * len(template)
-        ]
+        possible = [t for t in self.templates if sum(w in known for w in t.words) >= self.coverage * len(t.words)]
         if not possible:
             return []
         places: dict[str, list[int]] = {}
         for i, word in enumerate(words):
             if word in known:
                 places.setdefault(word, []).append(i)
-        found = [(name, *hit) for name, template in possible for hit in self._search(words, template, places)]
-        kept: list[tuple[str, float, int, int]] = []
-        ends: dict[str, list[tuple[int, int]]] = {}
-        for name, share, first, last in sorted(found, key=lambda f: (-f[1], f[2], -f[3], f[0])):
-            if all(last < a or first > b for a, b in ends.get(name, ())):
-                ends.setdefault(name, []).append((first, last))
-                kept.append((name, share, first, last))
-        return sorted(kept, key=lambda f: (f[2], f[0]))
-
-    def _search(self, words: list[str], template: list[str], places: dict[str, list[int]]):
+        found = [find for t in possible for find in self._search(words, t, places)]
+        kept: list[Find] = []
+        near: dict[int, list[Find]] = {}  # kept finds by the stretches of text they touch
+        for find in sorted(found, key=lambda f: (-f.coverage, -f.n_words, f.first, -f.last, f.license)):
+            blocks = range(find.first >> 6, (find.last >> 6) + 1)
+            if not any(find.excludes(other) for block in blocks for other in near.get(block, ())):
+                kept.append(find)
+                for block in blocks:
+                    near.setdefault(block, []).append(find)
+        return sorted(((f.license, f.coverage, f.first, f.last) for f in kept), key=lambda f: (f[2], f[0]))
+
+    def _search(self, words: list[str], template: Template, places: dict[str, list[int]]) -> Iterator[Find]:
         """Align the template wherever one of its rarest words stands in the text.
 
         A notice may lack a few words, so one more than that are tried: it
         must contain one of them.
         """
-        spare = int(len(template) * (1 - self.coverage) + 1e-9)
+        size = len(template.words)
+        spare = int(size * (1 - self.coverage) + 1e-9)
         at = {}
-        for i, word in enumerate(template):
+        for i, word in enumerate(template.words):
             at.setdefault(word, []).append(i)
         missing = sum(len(i) for word, i in at.items() if word not in places)
         rarest = sorted((w for w in at if w in places), key=lambda w: (len(places[w]), w))[: spare - missing + 1]
@@ -131,13 +184,38 @@ class Scanner:
         for start in sorted(windows):
             if start < done:
                 continue
-            pairs = align(words[start : start + len(template) + 2 * spare], template)
-            share = len(pairs) / len(template)
-            if share >= self.coverage:
-                first, last = start + pairs[0][0], start + pairs[-1][0]
-                if len(pairs) == len(template):
-                    done = last - spare
-                yield share, first, last
+            stretch = words[start : start + size + 2 * spare]
+            pairs = align(stretch, template.words)
+            if len(pairs) < self.coverage * size:
+                continue
+            named = [name_place(stretch, pairs, name) for name in template.names]
+            if None in named:
+                continue
+            ends = [pairs[0][0], pairs[-1][0], *(i for place in named for i in place)]
+            first, last = start + min(ends), start + max(ends)
+            if len(pairs) == size:
+                done = last - spare
+            own = (start + min(ends[2:]), start + max(ends[2:])) if named else (first, last)
+            yield Find(template.license, len(pairs) / size, len(pairs), first, last, own)
+
+
+def name_place(
+    words: list[str], pairs: list[tuple[int, int]], name: tuple[int, int, set[str]]
+) -> tuple[int, int] | None:
+    """First and last of the ``words`` that spell ``name`` between the aligned words around it."""
+    begin, end, spellings = name
+    low = max((i + 1 for i, j in pairs if j < begin), default=0)
+    high = min((i for i, j in pairs if j >= end), default=len(words))
+    longest = max(map(len, spellings))
+    for first in range(low, high):
+        spelt = ""
+        for last in range(first, high):
+            spelt += words[last]
+            if spelt in spellings:
+                return first, last
+            if len(spelt) >= longest:
+                break
+    return None
 
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
