@@ -237,13 +237,13 @@ def test_notices_name_their_licence():
         "Released under the BSD License.": ["BSD"],
         "Released under the Artistic License.": [],
         "Released under the Artistic License. MIT": [],
-        "This work is licensed under the GNU General Public License, version 2.": [],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
         "This work is licensed under the GNU General Public License v3.": ["GPL-3.0"],
-        "This work is licensed under the GNU Lesser General Public License, version 2.1.": [],
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
         "This work is licensed under the GNU Library General Public License, version 2.": [],
         "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
         "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
-        "Licensed under CC BY-SA 4.0.": [],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
         "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
         "This work is licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License.": ["CC-BY-NC-4.0"],
         "Licensed under the Apache License 2.0": ["Apache-2.0"],
@@ -254,6 +254,12 @@ def test_notices_name_their_licence():
     assert {text: [f[0] for f in scanner.scan(text)] for text in expected} == expected
 
 
+def test_reserved_rights_are_found_whole():
+    scanner = licenses.Scanner(licenses.NOTICES, coverage=0.6)
+    assert scanner.scan("(c) Somebody. All rights reserved.") == [("All-Rights-Reserved", 1.0, 2, 4)]
+    assert not scanner.scan("Some rights reserved. All seats reserved.")
+
+
 def test_classifier_finds_bad_words_and_bad_sites(spark):
     rnd = random.Random(7)
     words = [f"word{i}" for i in range(80)]

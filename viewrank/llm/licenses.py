@@ -34,9 +34,18 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
+    "MPL-2.0": (
+        "Licensed under the [Mozilla Public License, version 2].0.",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2].0.",
+    ),
+    "All-Rights-Reserved": ("[All rights reserved].",),
 }
 for _name, _kind, _version in (
+    ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
 ):
     NOTICES[_name] = (
         f"This work is licensed under the [GNU {_kind} Public License, version {_version}].",
@@ -47,9 +56,13 @@ for _name, _kind, _version in (
     )
 for _name, _kind in (
     ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
     ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ):
-    for _version in "4":
+    for _version in "34":
         NOTICES[f"CC-{_name}-{_version}.0"] = (
             f"Licensed under [CC {_name} {_version}].0.",
             f"This work is licensed under a Creative Commons [{_kind} {_version}].0 International License.",
