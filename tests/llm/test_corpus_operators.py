@@ -131,7 +131,7 @@ def test_near_duplicates_on_odd_rows(odd):
 def test_overlaps_match_a_comparison_of_all_stretches(spark):
     rnd = random.Random(4)
     vocabulary = [f"w{i}" for i in range(60)]
-    tests = [(i, ", ".join(rnd.choices(vocabulary, k=rnd.randint(5, 30)))) for i in range(8)] + [(20, None), (21, "")]
+    tests = [(i, ", ".join(rnd.choices(vocabulary, k=rnd.randint(5, 30)))) for i in range(8)] + [(20, None), (21, ""), (22, "w7!")]
     docs = [(900, None), (901, ""), (902, "w1")]
     for d in range(60):
         part = re.findall(r"\w+", rnd.choice(tests[:8])[1])[rnd.randrange(4) :]
@@ -145,7 +145,7 @@ def test_overlaps_match_a_comparison_of_all_stretches(spark):
         for i, test in tests:
             v = re.findall(r"\w+", test or "")
             n = min(13, len(v))
-            pairs = [(a, b) for a in range(len(w) - n + 1) for b in range(len(v) - n + 1)] if n >= 9 else []
+            pairs = [(a, b) for a in range(len(w) - n + 1) for b in range(len(v) - n + 1)] if n else []
             best = max((sum(x == y for x, y in zip(w[a : a + n], v[b : b + n])) for a, b in pairs), default=0)
             if best >= (11 if n == 13 else max(n, 1)):
                 expected.setdefault(d, []).append((-best, i))
@@ -156,6 +156,17 @@ def test_overlaps_match_a_comparison_of_all_stretches(spark):
     assert got == {d: (-min(m)[0], min(m)[1], len(m)) for d, m in expected.items()} and got
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up benchmark items and documents.
+    tests = [(1, "Who wrote it?"), (2, "水在标准大气压下的沸点是多少摄氏度？"), (3, "น้ำเดือดที่อุณหภูมิกี่องศาเซลเซียส"), (4, "“Qui l’a écrit ?”")]
+    docs = [(1, "So, who wrote it? Who wrote it..."), (2, "问：水在标准大气压下的沸点是几多摄氏度。答"), (3, "ถามว่าน้ำเดือดที่อุณหภูมิกี่องศาเซลเซียสครับ"), (4, "Dis: qui l'a écrit?"), (5, "who wrote this, 水在哪里")]
+    found = decontamination.contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(tests, "item_id long, text string")
+    )
+    got = by_id(found, "item_id", "first_word", "last_word")
+    assert {d: row[0] for d, row in got.items()} == {1: 1, 2: 2, 3: 3, 4: 4} and got[1] == (1, 1, 4)
+
+
 def test_seeds_survive_any_two_replaced_words():
     for i in range(13):
         for j in range(13):

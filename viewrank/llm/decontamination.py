@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,23 @@ _MIX = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 _BASE = 0x5851F42D4C957F2D
 _PIECE = 1 << 21
 
-# Words are runs of ASCII letters and digits and of all other characters beyond ASCII.
-_WORDS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
+# Words are runs of characters between white space, punctuation and symbols.  In
+# scripts written without spaces each character, with its marks, is a word.
+GAP, INNER, ALONE, MARK = range(4)
+_UNSPACED = (
+    (0x0E00, 0x0EFF),  # Thai, Lao
+    (0x1000, 0x109F),  # Burmese
+    (0x1780, 0x17FF),  # Khmer
+    (0x1950, 0x1AAF),  # Tai scripts
+    (0x3005, 0x3007),
+    (0x3040, 0x30FF),  # Kana
+    (0x31F0, 0x31FF),
+    (0x3400, 0x4DBF),  # Chinese characters
+    (0x4E00, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+)
 
 _SEED = "seed long, id {id}, position long, words binary, n_words long"
 
@@ -48,8 +65,9 @@ def contaminated(
     """One row for each of ``docs`` that overlaps one of ``tests``.
 
     A document overlaps a test if 13 consecutive words of both are equal but
-    for two replaced ones at most; a test of 9 to 12 words must occur whole,
-    and a shorter one is no evidence.  Case, punctuation and white space are
+    for two replaced ones at most; a shorter test must occur whole, be it a
+    single word (``overlap_words`` tells how much was found).  In scripts without
+    spaces each character is a word.  Case, punctuation and white space are
     ignored.  Columns: ``id``; ``item_id``, the test with the longest stretch
     in common (ties: the smallest); ``n_items``, how many tests overlap;
     ``overlap_words``, the best stretch's equal words; and ``first_word`` and
@@ -82,14 +100,14 @@ def contaminated(
     )
 
 
-def seeds(df: DataFrame, id: str, text: str, bits: np.ndarray | None = None) -> DataFrame:
+def seeds(df: DataFrame, id: str, text: str, tests: tuple[np.ndarray, list[int]] | None = None) -> DataFrame:
     """The spaced seeds of each text as ``(seed, id, position, words, n_words)``.
 
     ``words`` packs the 32-bit hashes of the words around the seed.  With
-    ``bits``, only seeds that the bit map knows are returned.
+    ``tests``, from ``bit_map``, only seeds that the map knows are returned.
     """
     source = df.select(column(id).alias("id"), column(text).cast("string").alias("text"))
-    shared = df.sparkSession.sparkContext.broadcast(bits) if bits is not None else None
+    shared = df.sparkSession.sparkContext.broadcast(tests) if tests is not None else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value if shared is not None else None
@@ -97,7 +115,7 @@ def seeds(df: DataFrame, id: str, text: str, bits: np.ndarray | None = None) ->
             for piece in groups(batch, 1):
                 texts = [t or "" for t in piece.column(1).to_pylist()]
                 hashes, text_of, counts = hashed_words(texts)
-                seed, at, words = spaced_seeds(hashes, text_of, known)
+                seed, at, words = spaced_seeds(hashes, text_of, counts, known)
                 first = np.cumsum(counts) - counts
                 owner = text_of[at]
                 yield pa.RecordBatch.from_arrays(
@@ -114,62 +132,94 @@ def seeds(df: DataFrame, id: str, text: str, bits: np.ndarray | None = None) ->
     return source.mapInArrow(run, _SEED.format(id=source.schema["id"].dataType.simpleString()))
 
 
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """Whether each code point is a GAP, part of a word (INNER), a word of its own (ALONE) or its mark (MARK)."""
+    out = np.full(0x110000, INNER, np.uint8)
+    for first, last in _UNSPACED:
+        out[first : last + 1] = ALONE
+    for code in range(0x20000):
+        category = unicodedata.category(chr(code))
+        if category[0] in "PSZ" or category == "Cc" or code == 0x200B:
+            out[code] = GAP
+        elif category[0] == "M" and out[code] == ALONE:
+            out[code] = MARK
+    return out
+
+
 def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit hashes of the words of all texts, the text of each word, and words per text."""
-    hashes, counts = [np.zeros(0, np.uint64)], []
-    plain = b"".join(t.lower().encode().translate(_WORDS) + b" " for t in texts)
-    start = 0
-    while start < len(plain):
-        stop = plain.find(b" ", min(start + _PIECE, len(plain) - 1)) + 1
-        data = np.frombuffer(plain, np.uint8, stop - start, start)
-        ends, values = _hash_words(data)
-        hashes.append(values)
-        counts.append(ends + start)
-        start = stop
-    ends = np.concatenate([np.zeros(0, np.int64), *counts])
-    limits = np.cumsum([len(t.lower().encode()) + 1 for t in texts]) if texts else np.zeros(0, np.int64)
-    upto = np.searchsorted(ends, limits, "left")
+    plain = [t.lower() + " " for t in texts]
+    code = np.frombuffer("".join(plain).encode("utf-32-le"), np.uint32)
+    starts, ends = word_edges(character_kinds()[code])
+    hashes = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + _PIECE, "right")))
+        hashes[first:last] = _hash_words(code[begin : ends[last - 1]], starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    upto = np.searchsorted(ends, np.cumsum([len(t) for t in plain], dtype=np.int64), "left")
     each = np.diff(np.concatenate(([0], upto)))
-    return np.concatenate(hashes), np.repeat(np.arange(len(texts)), each), each
+    return hashes, np.repeat(np.arange(len(texts)), each), each
 
 
-def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of space-separated bytes ends, and its hash: a polynomial in its bytes."""
-    gap = np.concatenate(([True], data == 0x20, [True]))
-    starts = np.flatnonzero(gap[:-1] & ~gap[1:])
-    ends = np.flatnonzero(~gap[:-1] & gap[1:])
-    power = np.full(len(data) + 1, _BASE, np.uint64)
+def word_edges(kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and where it has ended, in characters of these kinds."""
+    before = np.concatenate(([GAP], kind))
+    kind = np.concatenate((kind, [GAP]))
+    alone = (kind == ALONE) | ((kind == INNER) & (before >= ALONE))
+    starts = (kind != GAP) & ((before == GAP) | alone)
+    ends = (before != GAP) & ((kind == GAP) | alone)
+    return np.flatnonzero(starts), np.flatnonzero(ends)
+
+
+def _hash_words(code: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each word: a polynomial in its characters."""
+    power = np.full(len(code) + 1, _BASE, np.uint64)
     power[0] = 1
     power = np.multiply.accumulate(power)
-    inverse = np.full(len(data) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
+    inverse = np.full(len(code) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
     inverse[0] = 1
     inverse = np.multiply.accumulate(inverse)
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1])))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((code.astype(np.uint64) + np.uint64(1)) * power[:-1])))
     value = (total[ends] - total[starts]) * inverse[starts]
     value ^= value >> np.uint64(32)
     value *= _MIX[0]
-    return ends, value ^ (value >> np.uint64(29))
+    return value ^ (value >> np.uint64(29))
 
 
 def spaced_seeds(
-    hashes: np.ndarray, text_of: np.ndarray, known: np.ndarray | None
+    hashes: np.ndarray, text_of: np.ndarray, counts: np.ndarray, known: tuple[np.ndarray, list[int]] | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first word and surrounding words of every seed that lies in one text."""
+    """Hash, first word and surrounding words of every seed that lies in one text.
+
+    A test too short for the masks has one seed, all its words; other texts
+    have such seeds of the lengths that are ``known``.
+    """
     n = len(hashes)
     values, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for number, mask in enumerate(MASKS):
+    lengths = range(1, SHORTEST) if known is None else known[1]
+    for number, mask in [*enumerate(MASKS), *((len(MASKS) + k, range(k)) for k in lengths)]:
         m = n - mask[-1]
         if m <= 0:
             continue
+        short = number >= len(MASKS)
+        fits = text_of[:m] == text_of[mask[-1] :]
+        if short and known is None:
+            fits &= counts[text_of[:m]] == len(mask)
+            if not fits.any():
+                continue
         seed = np.full(m, number, np.uint64)
         for offset in mask:
             seed = (seed ^ hashes[offset : offset + m]) * _MIX[1]
             seed ^= seed >> np.uint64(31)
-        fits = text_of[:m] == text_of[mask[-1] :]
         if known is not None:
             place = seed >> np.uint64(64 - _MAP_BITS)
-            fits &= (known[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+            fits &= (known[0][place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
         at = np.flatnonzero(fits)
+        if short:
+            at = at[outermost(text_of[at], seed[at])]
         values.append(seed[at])
         starts.append(at)
     at = np.concatenate(starts)
@@ -183,18 +233,31 @@ def spaced_seeds(
     return np.concatenate(values), at, words
 
 
-def bit_map(probes: DataFrame) -> np.ndarray:
-    """A map of 2**24 bits with the leading bits of every seed set."""
+def outermost(text_of: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """The first and last place of each seed in each text: a common word has thousands, all alike."""
+    order = np.lexsort((seed, text_of))
+    differs = (np.diff(text_of[order]) != 0) | (seed[order][1:] != seed[order][:-1])
+    edge = np.concatenate(([True], differs)) | np.concatenate((differs, [True])) if len(order) else order
+    return np.sort(order[edge])
+
+
+def bit_map(probes: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """A map of 2**24 bits with the leading bits of every seed set, and the lengths of tests too short for the masks."""
     place = F.shiftrightunsigned("seed", 64 - _MAP_BITS)
     words = (
-        probes.select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+        probes.select(
+            F.shiftright(place, 6).alias("word"),
+            place.bitwiseAND(F.lit(63)).cast("int").alias("bit"),
+            F.least("n_words", F.lit(SHORTEST)).cast("int").alias("n"),
+        )
         .groupBy("word")
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"), F.bit_or(F.expr("shiftleft(1L, n)")).alias("lengths"))
         .toPandas()
     )
     out = np.zeros(1 << (_MAP_BITS - 6), np.uint64)
     out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    return out
+    lengths = int(np.bitwise_or.reduce(words["lengths"].to_numpy(np.int64)))
+    return out, [n for n in range(1, SHORTEST) if lengths >> n & 1]
 
 
 def verified(pairs: DataFrame) -> DataFrame:
