@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 from viewrank.llm import byte_bpe, decontamination, queries, repetition, simhash, site_quality
 from viewrank.sources.tables import read_table, stored
 
+# Tells rows apart where ids are missing or repeated; the last stage drops it.
+ROW = "corpus_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row that stays the same whenever they are read."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus")
+
 
 def follow_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that pass the rules on size and repetition."""
-    return repetition.apply_quality_rules(docs).filter("kept").select(docs.columns)
+    kept = repetition.apply_quality_rules(docs).filter("kept").select(docs.columns)
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -27,16 +36,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near-duplicates, one without id only if none has any."""
+    docs = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), "key")
+    first = groups.filter(F.col(f"key.{ROW}") == F.col(f"component_id.{ROW}")).select(f"key.{ROW}")
+    return docs.join(first, ROW, "left_semi")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that contain no passage of the benchmark."""
-    found = decontamination.contaminated(docs, read_table(spark, base, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    docs = numbered(docs)
+    found = decontamination.contaminated(docs, read_table(spark, base, "benchmark"), ROW)
+    return docs.join(found.select(ROW), ROW, "left_anti")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

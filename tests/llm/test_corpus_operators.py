@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from viewrank.llm import (
     byte_bpe,
     decontamination,
@@ -173,6 +174,20 @@ def test_seeds_survive_any_two_replaced_words():
             assert any(not {i, j} & {s + m for m in mask} for mask in decontamination.MASKS for s in range(13 - mask[-1]))
 
 
+def test_pipeline_tells_rows_without_id_and_repeated_rows_apart(spark, tmp_path):
+    # Made-up documents: two without id, one delivered twice, and a passage of the benchmark without id.
+    def words(letter):
+        return " ".join(f"{letter}{i}" for i in range(40))
+
+    rows = [(None, words("a")), (None, words("b")), (3, words("c")), (3, words("c")), (None, words("d")), (5, words("d")), (None, words("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, words("e"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.without_copies(spark, docs, str(tmp_path))
+    assert sorted((r["text"][0], r["doc_id"]) for r in single.collect()) == [("a", None), ("b", None), ("c", 3), ("d", 5), ("e", None)]
+    clean = corpus_pipeline.without_benchmark(spark, single, str(tmp_path))
+    assert sorted(r["text"][0] for r in clean.collect()) == ["a", "b", "c", "d"]
+
+
 def test_tokenizers_match_their_libraries(monkeypatch):
     import sentencepiece
     import tiktoken
