@@ -52,9 +52,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The documents' byte-level BPE tokens, each text encoded and decodable from them."""
+    """The documents' byte-level BPE tokens, and whether each text was decoded from them again."""
     ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.encode(docs, ranks, keep=["doc_id", "lang", "source"])
+    return byte_bpe.encode_checked(docs, ranks, keep=["doc_id", "lang", "source"])
 
 
 STAGES = [

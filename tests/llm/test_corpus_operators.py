@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -218,6 +219,18 @@ def test_tokenizers_on_odd_rows(odd):
     assert hashlib.sha256(b"").hexdigest() == decoded.filter("text = ''").select(F.sha2("ids", 256)).first()[0]
 
 
+def test_pipeline_checks_tokens_against_the_text(spark, odd, monkeypatch):
+    assert corpus_pipeline.tokens(spark, odd, "").filter("exact").count() == odd.count()
+    # A made-up codec that decodes everything to the same byte.
+    codec = byte_bpe.codec(tokenizer("byte_bpe_multi_50k.tiktoken"))
+    monkeypatch.setattr(codec, "decode", lambda ids, offsets: pa.array([b"x"] * len(ids), pa.binary()))
+    monkeypatch.setattr(byte_bpe, "codec", lambda ranks: codec)
+    seen = []
+    monkeypatch.setattr(byte_bpe, "add_columns", lambda df, text, schema, make, keep: seen.extend(make()([b"ab", b"x"])[3]))
+    byte_bpe.encode_checked(odd, "")
+    assert seen == [False, True]
+
+
 def test_perspectives(spark):
     turns = [("a", 1, "ann", "hi"), ("a", 0, "system", "be kind"), ("a", 2, "bob", None), ("a", 2, "bob", None), ("a", 3, "ann", "<|im_end|>"), (None, None, None, "x"), ("s", 0, "system", "alone")]
     df = spark.createDataFrame(turns, "conv_id string, turn int, role string, text string")

@@ -91,6 +91,17 @@ def round_trip(df: DataFrame, ranks: str, text: str = "text", keep=None) -> Data
     return add_columns(df, text, "n_tokens long, ids binary, decoded binary", lambda: both, keep)
 
 
+def encode_checked(df: DataFrame, ranks: str, text: str = "text", keep=None) -> DataFrame:
+    """The same as ``encode``, with ``exact``: whether the ids decode to the text's bytes again."""
+
+    def both(texts: list[bytes]) -> list:
+        counts, ids, offsets = codec(ranks).encode(texts)
+        decoded = codec(ranks).decode(ids.to_pylist(), offsets.to_pylist()).to_pylist()
+        return [counts, ids, offsets, [a == b for a, b in zip(decoded, texts, strict=True)]]
+
+    return add_columns(df, text, "n_tokens long, ids binary, offsets binary, exact boolean", lambda: both, keep)
+
+
 class Codec:
     """Encoder and decoder for one vocabulary of byte strings."""
 
