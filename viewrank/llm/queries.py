@@ -17,6 +17,7 @@ from viewrank.llm import (
     licenses,
     perspectives,
     repetition,
+    sentence_pieces,
     simhash,
     site_quality,
     token_counts,
@@ -100,6 +101,18 @@ def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's sentence-pieces and of the text decoded from them."""
+    docs = read_table(spark, base, "documents")
+    decoded = sentence_pieces.round_trip(docs, tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"])
+    return decoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Every page's URL judged by the crawl's list."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left
 from functools import lru_cache
 from typing import NamedTuple
@@ -10,7 +9,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from viewrank.llm.pair_merging import Cache, PairMerger
+from viewrank.llm.pair_merging import Cache, Neighbours, PairMerger
+from viewrank.llm.sentence_pieces import load_pieces, ordinary_pieces
 from viewrank.llm.texts import add_columns
 
 # Characters in a chunk; a longer text is counted chunk by chunk.
@@ -55,12 +55,7 @@ class Transducer:
     """
 
     def __init__(self, pieces: dict[str, int]):
-        pairs = {pair for piece in pieces for pair in zip(piece, piece[1:])}
-        self.left, lefts = _numbered(a for a, _ in pairs)
-        self.right, rights = _numbered(b for _, b in pairs)
-        self.joined = np.zeros((len(lefts) + 1, len(rights) + 1), bool)
-        for a, b in pairs:
-            self.joined[lefts[a], rights[b]] = True
+        self.neighbours = Neighbours(pieces)
         self.merger = PairMerger(pieces)
         # A character outside the vocabulary falls back to a token for each of its bytes.
         self.character = np.full(0x110000, len(pieces), np.int64)
@@ -89,15 +84,17 @@ class Transducer:
         ends = np.cumsum([len(t) for t in plain]).tolist()
         chunks = [range(end - len(t), end, CHUNK) for t, end in zip(plain, ends)]
         code = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
-        closes = np.ones(len(code), bool)
-        closes[1:] = ~self.joined[self.left[code[:-1]], self.right[code[1:]]]
+        closes = self.neighbours.cuts(code)
         closes[[c.start for c in chunks if c]] = True
         begins = closes.copy()
         begins[[at for c in chunks for at in c]] = True
         edges = [*np.flatnonzero(begins).tolist(), len(code)]
         pieces = [whole[a:b] for a, b in zip(edges, edges[1:])]
-        self.emitted.learn(pieces)
-        upto = np.concatenate(([0], np.cumsum([self.emitted[p] for p in pieces], dtype=np.int64))).tolist()
+        ends_closed = np.append(closes, True)[edges]
+        closed = (ends_closed[:-1] & ends_closed[1:]).tolist()
+        self.emitted.learn([p for p, c in zip(pieces, closed) if c])
+        emitted = [self.emitted[p] if c else 0 for p, c in zip(pieces, closed)]
+        upto = np.concatenate(([0], np.cumsum(emitted, dtype=np.int64))).tolist()
 
         def chunk_map(start: int, stop: int) -> ChunkMap:
             lo, hi = bisect_left(edges, start), bisect_left(edges, stop)
@@ -128,24 +125,7 @@ class Transducer:
         return maps[0]
 
 
-def _numbered(characters) -> tuple[np.ndarray, dict[str, int]]:
-    """Numbers from 1 for the given characters, as a table by code point and as a dictionary."""
-    numbers = {c: i for i, c in enumerate(sorted(set(characters)), 1)}
-    table = np.zeros(0x110000, np.uint16)
-    table[[ord(c) for c in numbers]] = list(numbers.values())
-    return table, numbers
-
-
 @lru_cache(maxsize=4)
 def transducer(model: str) -> Transducer:
     """The transducer of a model file, compiled once in each Python process."""
-    from sentencepiece import SentencePieceProcessor
-
-    pieces = SentencePieceProcessor(model_file=os.fspath(model))
-    ordinary = [
-        i
-        for i in range(pieces.get_piece_size())
-        if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i) or pieces.is_unused(i))
-    ]
-    ordinary.sort(key=pieces.get_score, reverse=True)
-    return Transducer({pieces.id_to_piece(i): rank for rank, i in enumerate(ordinary)})
+    return Transducer(ordinary_pieces(load_pieces(model)))
