@@ -202,7 +202,7 @@ def test_tokenizers_match_their_libraries(monkeypatch):
     raw = [t.encode() for t in texts]
     counts, ids, offsets = codec.encode(raw)
     assert [np.frombuffer(i, "<u4").tolist() for i in ids.to_pylist()] == [engine.encode_ordinary(t) for t in texts]
-    assert codec.decode(ids.to_pylist(), offsets.to_pylist()).to_pylist() == raw
+    assert list(codec.decode(ids, offsets)) == raw
     for chunk in (3, 1 << 16):
         monkeypatch.setattr(token_counts, "CHUNK", chunk)
         got = token_counts.transducer(tokenizer("piece_bpe_32k.model")).count(raw)
@@ -223,10 +223,10 @@ def test_pipeline_checks_tokens_against_the_text(spark, odd, monkeypatch):
     assert corpus_pipeline.tokens(spark, odd, "").filter("exact").count() == odd.count()
     # A made-up codec that decodes everything to the same byte.
     codec = byte_bpe.codec(tokenizer("byte_bpe_multi_50k.tiktoken"))
-    monkeypatch.setattr(codec, "decode", lambda ids, offsets: pa.array([b"x"] * len(ids), pa.binary()))
+    monkeypatch.setattr(codec, "decode", lambda ids, offsets: [b"x"] * len(ids))
     monkeypatch.setattr(byte_bpe, "codec", lambda ranks: codec)
     seen = []
-    monkeypatch.setattr(byte_bpe, "add_columns", lambda df, text, schema, make, keep: seen.extend(make()([b"ab", b"x"])[3]))
+    monkeypatch.setattr(byte_bpe, "add_columns", lambda df, text, schema, make, *rest: seen.extend(make()([b"ab", b"x"])[3]))
     byte_bpe.encode_checked(odd, "")
     assert seen == [False, True]
 

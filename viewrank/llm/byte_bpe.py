@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -51,6 +52,9 @@ _GOES_ON[INNER, BLANKS] = True
 
 _WIDTH = 128
 
+# Every pre-token of a group is an object of its own, some thirty times its bytes.
+_GROUP = 1 << 19
+
 
 def encode(df: DataFrame, ranks: str, text: str = "text", keep=None) -> DataFrame:
     """``df`` with each text's tokens by the rank file ``ranks``.
@@ -63,7 +67,7 @@ def encode(df: DataFrame, ranks: str, text: str = "text", keep=None) -> DataFram
     names are replaced.
     """
     return add_columns(
-        df, text, "n_tokens long, ids binary, offsets binary", lambda: lambda texts: codec(ranks).encode(texts), keep
+        df, text, "n_tokens long, ids binary, offsets binary", lambda: lambda texts: codec(ranks).encode(texts), keep, _GROUP
     )
 
 
@@ -73,7 +77,7 @@ def decode(df: DataFrame, ranks: str, ids: str = "ids", offsets: str = "offsets"
     Null or empty ``ids`` give empty bytes.  A column named ``decoded`` is replaced.
     """
     return add_columns(
-        df, (ids, offsets), "decoded binary", lambda: lambda *packed: [codec(ranks).decode(*packed)], keep
+        df, (ids, offsets), "decoded binary", lambda: lambda *packed: [pa.array(codec(ranks).decode(*packed), pa.binary())], keep
     )
 
 
@@ -86,9 +90,9 @@ def round_trip(df: DataFrame, ranks: str, text: str = "text", keep=None) -> Data
 
     def both(texts: list[bytes]) -> list:
         counts, ids, offsets = codec(ranks).encode(texts)
-        return [counts, ids, codec(ranks).decode(ids.to_pylist(), offsets.to_pylist())]
+        return [counts, ids, pa.array(codec(ranks).decode(ids, offsets), pa.binary())]
 
-    return add_columns(df, text, "n_tokens long, ids binary, decoded binary", lambda: both, keep)
+    return add_columns(df, text, "n_tokens long, ids binary, decoded binary", lambda: both, keep, _GROUP)
 
 
 def encode_checked(df: DataFrame, ranks: str, text: str = "text", keep=None) -> DataFrame:
@@ -96,10 +100,10 @@ def encode_checked(df: DataFrame, ranks: str, text: str = "text", keep=None) ->
 
     def both(texts: list[bytes]) -> list:
         counts, ids, offsets = codec(ranks).encode(texts)
-        decoded = codec(ranks).decode(ids.to_pylist(), offsets.to_pylist()).to_pylist()
-        return [counts, ids, offsets, [a == b for a, b in zip(decoded, texts, strict=True)]]
+        exact = [a == b for a, b in zip(codec(ranks).decode(ids, offsets), texts, strict=True)]
+        return [counts, ids, offsets, exact]
 
-    return add_columns(df, text, "n_tokens long, ids binary, offsets binary, exact boolean", lambda: both, keep)
+    return add_columns(df, text, "n_tokens long, ids binary, offsets binary, exact boolean", lambda: both, keep, _GROUP)
 
 
 class Codec:
@@ -161,18 +165,20 @@ class Codec:
             pa.array([(offsets[a:b] - begins[i]).astype("<u4").tobytes() for i, (a, b) in enumerate(spans)], pa.binary()),
         ]
 
-    def decode(self, packed: list[bytes], offsets: list[bytes]) -> pa.Array:
-        """The bytes of each text: every token's bytes are placed at its offset."""
-        out = []
+    def decode(self, packed: Iterable, offsets: Iterable) -> Iterator[bytes]:
+        """The bytes of each text, one after the other: every token's bytes are placed at its offset."""
         for ids, places in zip(packed, offsets, strict=True):
-            token = np.frombuffer(ids, "<u4")
-            place = np.frombuffer(places, "<u4").astype(np.int64)
+            token = np.frombuffer(_buffer(ids), "<u4")
+            place = np.frombuffer(_buffer(places), "<u4").astype(np.int64)
             length = self.length[token]
             within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
             text = np.zeros(len(within), np.uint8)
             text[np.repeat(place, length) + within] = self.bytes[np.repeat(self.start[token], length) + within]
-            out.append(text.tobytes())
-        return pa.array(out, pa.binary())
+            yield text.tobytes()
+
+
+def _buffer(value: bytes | pa.BinaryScalar) -> bytes | pa.Buffer:
+    return value.as_buffer() if isinstance(value, pa.Scalar) else value
 
 
 def pre_token_starts(data: bytes, text_starts: np.ndarray, classes: np.ndarray) -> np.ndarray:

@@ -74,8 +74,8 @@ def quality_model(spark: SparkSession, base: str):
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Every document's quality by its text and its source."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text", "source", "lang")
-    return site_quality.classify(docs, quality_model(spark, base)).drop("text")
+    docs = read_table(spark, base, "documents")
+    return site_quality.classify(docs, quality_model(spark, base), keep=["doc_id", "source", "lang"])
 
 
 def quality_rules(spark: SparkSession, base: str) -> DataFrame:

@@ -18,6 +18,8 @@ from viewrank.llm.texts import add_columns
 _SPACE = "▁"  # stands for a space in pieces
 # Remembered answers to whether two pieces may stand side by side.
 _PAIRS = 1 << 18
+# Every part of a text is an object of its own, some thirty times its bytes.
+_GROUP = 1 << 19
 
 codecs.register_error("replace-each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -31,7 +33,7 @@ def encode(df: DataFrame, model: str, text: str = "text", keep=None) -> DataFram
     text has these two.  Names of control tokens inside a text are ordinary
     text.  Rows are encoded one by one; columns of the new names are replaced.
     """
-    return add_columns(df, text, "n_tokens long, ids binary", lambda: lambda texts: codec(model).encode(texts), keep)
+    return add_columns(df, text, "n_tokens long, ids binary", lambda: lambda texts: codec(model).encode(texts), keep, _GROUP)
 
 
 def decode(df: DataFrame, model: str, ids: str = "ids", keep=None) -> DataFrame:
@@ -51,7 +53,7 @@ def round_trip(df: DataFrame, model: str, text: str = "text", keep=None) -> Data
         counts, ids = codec(model).encode(texts)
         return [counts, ids, codec(model).decode(ids)]
 
-    return add_columns(df, text, "n_tokens long, ids binary, decoded string", lambda: both, keep)
+    return add_columns(df, text, "n_tokens long, ids binary, decoded string", lambda: both, keep, _GROUP)
 
 
 class Codec:

@@ -17,6 +17,8 @@ TRAINING_ROWS = 20_000
 # Each step of the fit sends all weights from every task, so a few tasks fit faster than many.
 FIT_TASKS = 4
 KEEP_FROM = 0.5
+# So many texts' worth of the overall variance is added to what sites show.
+PRIOR_TEXTS = 10
 
 # Probabilities are kept this far from 0 and 1, so that sums of log odds stay finite.
 _EDGE = 1e-6
@@ -79,32 +81,39 @@ def classify(
     host: str = "source",
     path: str = "lang",
     keep_from: float = KEEP_FROM,
+    keep=None,
 ) -> DataFrame:
     """``df`` with ``text_score``, ``site_score``, ``quality`` and ``kept``.
 
     ``text_score`` is the classifier's probability that the text is good.
-    ``site_score`` is the same for any text of the site's part (``host`` and
-    ``path``): the mean score of the part, shrunk towards that of its host,
-    which is shrunk towards the mean of all.  Each level's shrinking is
-    estimated from the data: the fewer texts a site has, and the less sites
-    differ beyond what chance explains, the closer it stays to the level above.
+    ``site_score`` is what the other texts of the site's part (``host`` and
+    ``path``) let expect of it: their mean score, shrunk towards that of the
+    host's other texts, which is shrunk towards the mean of all others.  Each
+    level's shrinking is estimated from the data: the fewer texts a site has,
+    and the less sites differ beyond what chance explains, the closer it stays
+    to the level above, and a site with no other text is taken at that level.
     ``quality`` adds to the text's log odds those of its site relative to the
     mean of all, and ``kept`` says whether it reaches ``keep_from``.
 
+    ``keep`` names the columns to return besides the new ones, all by default.
     Null hosts and paths are sites of their own.  A null text is scored as an
     empty one.  Repeated rows count repeatedly and get equal results; columns
     of the new names are replaced; an empty table stays empty.  Without a model
     nothing speaks against a text: all have the quality 0.5 and are kept by default.
+
+    Texts are scored once; the scores are stored with the kept columns.
     """
     taken = {"text_score", "site_score", "quality", "kept"}
-    scored = score_texts(df.select(*[column(c) for c in df.columns if c.lower() not in taken]), model, text)
-    sites = site_scores(scored.select(column(host).alias("__host"), column(path).alias("__path"), "text_score"))
-    named = scored.join(
-        sites, column(host).eqNullSafe(F.col("__host")) & column(path).eqNullSafe(F.col("__path")), "left"
-    ).drop("__host", "__path")
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
+    given = df.select(
+        *[column(c) for c in kept], column(text).alias("__text"), column(host).alias("__host"), column(path).alias("__path")
+    )
+    scored = stored(score_texts(given, model, "__text").drop("__text"), "text-scores")
+    named = with_site_scores(scored)
     odds = _log_odds(F.col("text_score")) + _log_odds(F.col("site_score")) - _log_odds(F.col("__mean"))
-    quality = 1 / (1 + F.exp(-odds))
-    return named.withColumn("quality", quality).withColumn("kept", F.col("quality") >= keep_from).drop("__mean")
+    return named.select(*[column(c) for c in kept], "text_score", "site_score", (1 / (1 + F.exp(-odds))).alias("quality")).withColumn(
+        "kept", F.col("quality") >= keep_from
+    )
 
 
 def _log_odds(p: Column) -> Column:
@@ -112,8 +121,8 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def site_scores(scores: DataFrame) -> DataFrame:
-    """``(__host, __path, site_score, __mean)`` from ``(__host, __path, text_score)``.
+def with_site_scores(scores: DataFrame) -> DataFrame:
+    """``scores`` (with ``__host``, ``__path`` and ``text_score``) with ``site_score`` and ``__mean``, the mean of all others.
 
     Only sums per site leave the first aggregation, which is combined before
     the shuffle, so a site with a third of all texts costs no more than others.
@@ -129,34 +138,47 @@ def site_scores(scores: DataFrame) -> DataFrame:
     )
     hosts = paths.groupBy("__host").agg(*sums)
     everything = hosts.agg(*sums).first()
-    mean = everything["total"] / everything["n"] if everything["n"] else 0.5
-    hosts = hosts.withColumn("above", F.lit(mean))
-    hosts = hosts.withColumn("host_score", _shrunk(_prior_weight(hosts))).select(F.col("__host").alias("__of"), "host_score")
-    paths = paths.join(hosts, F.col("__host").eqNullSafe(F.col("__of"))).withColumnRenamed("host_score", "above")
-    return paths.select(
-        "__host", "__path", _shrunk(_prior_weight(paths)).alias("site_score"), F.lit(mean).alias("__mean")
+    n, total = everything["n"] or 0, everything["total"] or 0.0
+    mean = total / n if n else 0.5
+    spread = max((everything["squares"] or 0.0) - total * mean, 0.0) / max(n - 1, 1)
+
+    of_host = hosts.withColumn("above", F.lit(mean))
+    host_weight = _prior_weight(of_host, spread)
+    above = of_host.select("__host", ((F.col("total") + host_weight * mean) / (F.col("n") + host_weight)).alias("above"))
+    sites = paths.join(above.withColumnRenamed("__host", "__of"), F.col("__host").eqNullSafe(F.col("__of"))).drop("__of")
+    path_weight = _prior_weight(sites, spread)
+
+    host_sums = hosts.select(F.col("__host").alias("__of"), F.col("n").alias("host_n"), F.col("total").alias("host_total"))
+    site_sums = paths.join(host_sums, F.col("__host").eqNullSafe(F.col("__of"))).select(
+        F.col("__host").alias("__of"), F.col("__path").alias("__at"), "n", "total", "host_n", "host_total"
     )
+    own = F.col("text_score")
+    joined = scores.join(
+        site_sums, F.col("__host").eqNullSafe(F.col("__of")) & F.col("__path").eqNullSafe(F.col("__at")), "left"
+    )
+    others = (F.lit(total) - own) / F.lit(n - 1) if n > 1 else F.lit(0.5)
+    host_score = (F.col("host_total") - own + host_weight * others) / (F.col("host_n") - 1 + host_weight)
+    site_score = (F.col("total") - own + path_weight * host_score) / (F.col("n") - 1 + path_weight)
+    return joined.withColumn("site_score", site_score).withColumn("__mean", others)
 
 
-def _shrunk(weight: float) -> Column:
-    return (F.col("total") + F.lit(weight) * F.col("above")) / (F.col("n") + F.lit(weight))
-
-
-def _prior_weight(groups: DataFrame) -> float:
+def _prior_weight(groups: DataFrame, spread: float) -> float:
     """How many texts the level above counts for, by the method of moments.
 
     It is the variance within groups over the variance between their true
     means, which is what the variance of observed means has beyond chance.
+    Groups of one text say nothing of the variance within; so that a few texts
+    do not settle it, ``spread``, the variance of all, counts for ``PRIOR_TEXTS``.
     """
     mean = F.col("total") / F.col("n")
-    spread = groups.agg(
+    sums = groups.agg(
         F.sum(F.col("squares") - F.col("total") * mean).alias("within"),
         F.sum(F.col("n") * (mean - F.col("above")) * (mean - F.col("above"))).alias("between"),
         F.sum("n").alias("n"),
         F.count("*").alias("groups"),
     ).first()
-    if not spread["n"]:
+    if not sums["n"]:
         return 1.0
-    within = max(spread["within"] / max(spread["n"] - spread["groups"], 1), 1e-9)
-    between = (spread["between"] - spread["groups"] * within) / spread["n"]
+    within = max((sums["within"] + PRIOR_TEXTS * spread) / (sums["n"] - sums["groups"] + PRIOR_TEXTS), 1e-9)
+    between = (sums["between"] - sums["groups"] * within) / sums["n"]
     return within / max(between, within * 1e-6)

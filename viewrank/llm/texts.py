@@ -31,12 +31,15 @@ def add_columns(
     schema: str,
     make: Callable[[], TextFunction],
     keep: Iterable[str] | None = None,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """``df`` with the columns of ``schema`` computed from text (or binary) columns.
 
     ``make`` is called once per task and returns the function that does the
     work.  ``keep`` names the columns to return besides the new ones, all by
     default.  A column of ``df`` that has the name of a new one is replaced.
+    Functions that need many times the memory of their texts take groups of
+    fewer ``group_bytes``.
     """
     inputs = (inputs,) if isinstance(inputs, str) else inputs
     new = StructType.fromDDL(schema)
@@ -54,7 +57,7 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for piece in groups(batch, n):
+            for piece in groups(batch, n, group_bytes):
                 values = [[v or b"" for v in piece.column(i).to_pylist()] for i in range(n, piece.num_columns)]
                 made = [
                     (x if isinstance(x, pa.Array) else pa.array(x)).cast(arrow.field(n + i).type)
