@@ -5,6 +5,10 @@ keeps one of each group of near-duplicates, removes benchmark passages and
 returns the tokens.  Each stage takes ``(spark, docs, base)``; its result is
 written to the shared folder and read again as the next one's ``docs``, so a
 lost executor or a stopped run costs one stage at most.
+
+Rows are told apart by a number of their own, so documents without ``doc_id``
+or with a repeated one are judged one by one.  An empty table gives no tokens,
+and further columns of the documents pass unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -13,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.llm import byte_bpe, decontamination, queries, repetition, simhash, site_quality
+from viewrank.llm.texts import column
 from viewrank.sources.tables import read_table, stored
 
 # Tells rows apart where ids are missing or repeated; the last stage drops it.
 ROW = "corpus_row"
+# A shorter answer, such as "yes", occurs in any text.
+PASSAGE_WORDS = 5
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -24,15 +31,22 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus")
 
 
+def judged(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``document``, so that verdicts beside it cannot clash with columns of its own."""
+    inputs = [c for c in ("text", "source", "lang") if c in docs.columns]
+    return docs.select(F.struct(*[column(c) for c in docs.columns]).alias("document"), *inputs)
+
+
 def follow_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that pass the rules on size and repetition."""
-    kept = repetition.apply_quality_rules(docs).filter("kept").select(docs.columns)
+    """Documents that pass the rules on size and repetition; those without text do not."""
+    kept = repetition.apply_quality_rules(judged(docs), keep=["document"]).filter("kept").select("document.*")
     return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the classifier keeps by their text and source."""
-    return site_quality.classify(docs, queries.quality_model(spark, base)).filter("kept").select(docs.columns)
+    """Documents that the classifier keeps by their text and source; without any labels, all."""
+    model = queries.quality_model(spark, base)
+    return site_quality.classify(judged(docs), model, keep=["document"]).filter("kept").select("document.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -45,9 +59,10 @@ def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that contain no passage of the benchmark."""
+    """Documents that contain no passage of the benchmark; items of fewer than ``PASSAGE_WORDS`` words do not count."""
     docs = numbered(docs)
     found = decontamination.contaminated(docs, read_table(spark, base, "benchmark"), ROW)
+    found = found.filter(F.col("overlap_words") >= PASSAGE_WORDS)
     return docs.join(found.select(ROW), ROW, "left_anti")
 
 
