@@ -83,3 +83,26 @@ def test_audit_counts(spark):
     second = audit["logs/2024-01-02/0000.csv"]
     assert second["has_cr"] and not second["has_bom"]
     assert (second["data_lines"], second["malformed"], second["blank"], second["repeated"]) == (3, 1, 1, 0)
+
+
+def test_one_file_is_read_in_many_ranges(spark, tmp_path):
+    # Made-up lines of very different lengths, so ranges end inside lines and some hold none.
+    files = {
+        "a/0000.csv": ["session_id,url,timestamp,partition", *(f"s{i},{'u' * (i * 37 % 900)},{i},2024-01-01" for i in range(3000)), ""],
+        "b/0000.csv": ["url,session_id,timestamp,partition\r", "", "x,y,1,2024-01-02\r", "", "last"],
+        "b/one.csv": ["only a header"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines) + ("" if name == "b/0000.csv" else "\n"), newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        read = log_lines.read_log_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {name: [] for name in files}
+    for row in read.orderBy("line_no").collect():
+        got["/".join(row["file"].split("/")[-2:])].append((row["line_no"], row["line"]))
+    assert got == {name: list(enumerate(lines, 1)) for name, lines in files.items()}
+    assert log_lines.good_views(log_lines.parse_log_lines(read)).count() == 3001

@@ -100,15 +100,19 @@ def _restored(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
-def read_logs(spark: SparkSession, path: str, layout: str = "hive") -> DataFrame:
+def read_logs(spark: SparkSession, path: str, layout: str = "hive", line_breaks: bool = True) -> DataFrame:
     """Read a CSV view log typed as ``schemas.LOGS``.
 
     ``layout``: ``"hive"`` reads ``partition=...`` folders (the day comes from
     the folder name), ``"dated"`` reads every ``<yyyy-MM-dd>/`` folder below
     ``path`` whose files carry a ``partition`` column, ``"file"`` reads ``path``
     as it is.  Headers must match the schema's names, or the read fails.
+
+    Values may hold line breaks, which only a task that reads the whole file can
+    tell from the ends of rows.  With ``line_breaks=False`` many tasks read one
+    file; the read fails if a value holds a line break after all.
     """
-    reader = spark.read.options(**_CSV_READ).option("enforceSchema", "false")
+    reader = spark.read.options(**_CSV_READ).option("enforceSchema", "false").option("multiLine", line_breaks)
     if layout == "hive":
         df = reader.schema(schemas.LOG_FILE_NO_DAY).csv(path)
         return _restored(df).select("session_id", "url", "timestamp", F.col("partition").cast("date"))

@@ -9,12 +9,13 @@ by the names in the file's own header line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewrank.functions import millis, parse_day
 from viewrank.operators.enrich import fits_broadcast
 from viewrank.operators.neighbors import with_neighbors
+from viewrank.sources.tables import stored
 
 LOG_COLUMNS = ("session_id", "url", "timestamp", "partition")
 BOM = "\ufeff"
@@ -65,13 +66,30 @@ def file_headers(log_lines: DataFrame) -> DataFrame:
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all log files below ``path`` as ``file, line_no, line``.
 
-    Line numbers need a file's lines together, so each file is read as a whole
-    by one task; keep files well below a task's memory.
+    Many tasks read one file, each a range of its bytes, and no task holds more
+    than a line at a time.  Only where a range starts and how its lines follow
+    each other is known while reading; numbers take the lines of all earlier
+    ranges into account.  The lines are stored once, so that counts and lines
+    cannot disagree about the ranges.  A file without any byte has no lines.
     """
-    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    text = whole.select(F.col("_metadata.file_path").alias("file"), F.regexp_replace("value", "\n\\z", "").alias("text"))
-    lines = text.select("file", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-    return lines.select("file", (F.col("at") + 1).cast("long").alias("line_no"), "line")
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    ranges = stored(
+        text.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line"),
+        ),
+        "log-lines",
+    )
+    sizes = ranges.groupBy("file", "start").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "file", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("offset")
+    )
+    if fits_broadcast(offsets, MAX_BROADCAST_FILES):
+        offsets = F.broadcast(offsets)
+    return ranges.join(offsets, ["file", "start"]).select("file", (F.col("row") + F.col("offset")).alias("line_no"), "line")
 
 
 def parse_log_lines(log_lines: DataFrame) -> DataFrame:
