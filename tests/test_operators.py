@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from viewrank.functions import hour_of_day, item_key, local_day, millis, parse_day, time_bucket
+from viewrank.operators import dwell, ranking
 from viewrank.operators.neighbors import with_neighbors
 from viewrank.operators.ordering import number_in_order
 
@@ -138,3 +139,13 @@ def test_numbering_keeps_every_row_with_columns_beyond_the_sort(spark, reuse):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
     assert tuple(got) == (1, 200_000, 200_000)
+
+
+def test_time_beyond_bigint_becomes_null_for_its_brand_alone(spark):
+    # Made-up times in the wrong unit: brand A's two gaps of 5e18 add up to more than BIGINT holds.
+    times = [(-9, "A"), (-4, "B"), (-3, "A"), (2, "B")]
+    rows = [("s", f"u{b}", t * 10**18, b) for t, b in times]
+    views = spark.createDataFrame(rows, "session_id string, url string, ts_ms long, brand_name string")
+    assert {r["brand_name"]: r["time"] for r in dwell.pair_totals(views, tail="zero").collect()} == {"A": None, "B": 10**18}
+    by_time = ranking.brand_time(dwell.with_dwell(views))
+    assert {r["brand_name"]: r["time"] for r in by_time.collect()} == {"A": None, "B": 10**18}

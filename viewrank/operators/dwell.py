@@ -129,5 +129,5 @@ def pair_totals(
     """
     dwell = with_dwell(view_columns(views), tail=tail, as_of=as_of, slice_ms=slice_ms)
     return dwell.groupBy("session_id", "brand_name").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("dwell").alias("time")
+        F.count(F.lit(1)).alias("count"), F.try_sum("dwell").alias("time")
     )

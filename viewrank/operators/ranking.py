@@ -14,8 +14,8 @@ def brand_views(views: DataFrame) -> DataFrame:
 
 
 def brand_time(dwell: DataFrame) -> DataFrame:
-    """Sum of dwell per (session, brand); null when every dwell is null."""
-    return dwell.groupBy("session_id", "brand_name").agg(F.sum("dwell").alias("time"))
+    """Sum of dwell per (session, brand); null when every dwell is null or the sum is beyond BIGINT."""
+    return dwell.groupBy("session_id", "brand_name").agg(F.try_sum("dwell").alias("time"))
 
 
 def top_per_group(

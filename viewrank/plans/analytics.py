@@ -40,7 +40,7 @@ def brand_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     per_brand = dwell.groupBy("brand_name").agg(
         F.count(F.lit(1)).alias("views"),
         F.countDistinct("session_id").alias("sessions"),
-        F.sum("dwell").alias("time"),
+        F.try_sum("dwell").alias("time"),
     )
     w = Window.orderBy(F.desc("views"), F.asc_nulls_last("brand_name"))
     return per_brand.withColumn("view_rank", F.row_number().over(w))
@@ -333,7 +333,7 @@ def brand_dwell_by_hour(spark: SparkSession, base: str) -> DataFrame:
     views = dwell_ops.view_columns(load_branded_views(spark, base))
     dwell = dwell_ops.with_dwell(views, tail="zero").filter(F.col("ts_ms").isNotNull())
     return dwell.groupBy(hour_of_day("ts_ms").alias("hour"), "brand_name").agg(
-        F.count(F.lit(1)).alias("views"), F.sum("dwell").alias("time")
+        F.count(F.lit(1)).alias("views"), F.try_sum("dwell").alias("time")
     )
 
 

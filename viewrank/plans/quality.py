@@ -142,7 +142,7 @@ def approx_dwell_quantiles(
     is an actual dwell.
     """
     linked = dwell_ops.with_next_view(dwell_ops.view_columns(load_branded_views(spark, base)))
-    gaps = linked.filter(F.col("has_next")).withColumn("dwell", F.col("next_ts_ms") - F.col("ts_ms"))
+    gaps = linked.filter(F.col("has_next")).withColumn("dwell", F.try_subtract("next_ts_ms", "ts_ms"))
     gaps = gaps.filter(F.col("dwell").isNotNull())
     q = F.percentile_approx("dwell", [0.5, 0.9, 0.99], accuracy)
     per = gaps.groupBy("brand_name").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
