@@ -6,6 +6,8 @@ runs over part of them, stops, and restarts from its checkpoint.
 
 from __future__ import annotations
 
+import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -125,3 +127,39 @@ def test_daily_state_with_a_repeat_and_a_restart(spark):
     views = enrich.branded_views(df, dic)
     assert_same_rows(ranked["byCount"].toPandas(), top_brands_by_count(views).toPandas())
     assert_same_rows(ranked["byTime"].toPandas(), top_brands_by_time(views).toPandas())
+
+
+def test_late_views_revise_gaps_of_any_age(spark):
+    # Made-up visitors whose views arrive in no order, some without a time, some in seconds instead of milliseconds.
+    rnd = random.Random(11)
+    rows = []
+    for i in range(400):
+        t = rnd.choice([str(T0 + rnd.randrange(40) * DAY + rnd.randrange(5) * 1000)] * 8 + [str(T0 // 1000), None, "9" * 18])
+        rows.append((rnd.choice(["s1", "s2", "s3", None]), f"https://shop.test/{rnd.choice(['A1', 'B1', 'A3', 'Z'])}", t, str(i % 5)))
+    df, dic = spark.createDataFrame(rows, RAW), dictionary(spark)
+    state = tempfile.mkdtemp(prefix="viewrank-daily-")
+    log = incremental.DailyLog(spark, state, dic)
+    log.totals.compact_after = log.edges.compact_after = 1
+    for folder in "01234":
+        log.process(folder, df.filter(F.col("partition") == folder))
+        if folder in "14":
+            so_far = enrich.branded_views(df.filter(F.col("partition") <= folder), dic)
+            assert_same_rows(log.current_totals().toPandas(), incremental.session_brand_totals(so_far).toPandas())
+            by_time = top_brands_by_time(so_far).toPandas()
+            assert_same_rows(log.rankings()["byTime"].toPandas(), by_time)
+    # Merged changes are gone, but for those of the last compaction.
+    left = {name for name in os.listdir(f"{state}/totals") if not name.startswith(".")}
+    assert left == {"base=3", "change=4", "base=4", "change=5"}
+
+
+def test_a_folder_for_one_day_reads_and_writes_that_day(spark):
+    rows = [(f"s{i}", "https://shop.test/A1", str(T0 + d * DAY), f"2024-01-0{d + 1}") for d in range(3) for i in range(50)]
+    df, dic = spark.createDataFrame(rows, RAW), dictionary(spark)
+    state = tempfile.mkdtemp(prefix="viewrank-daily-")
+    log = incremental.DailyLog(spark, state, dic)
+    for day in DAYS[:3]:
+        log.process(day, df.filter(F.col("partition") == day))
+    assert log.process(DAYS[3], spark.createDataFrame([("s7", "https://shop.test/A1", str(T0 + 9 * DAY), DAYS[3])], RAW))
+    assert spark.read.parquet(f"{state}/totals/change=4").count() == 1
+    assert spark.read.parquet(f"{state}/edges/change=4").count() == 1
+    assert log.process("empty", df.limit(0)) and log.current_totals().count() == 50

@@ -69,6 +69,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder and what is in it; for folders that the caller itself wrote in this run."""
+    fs, p = _fs_path(spark, folder)
+    fs.delete(p, True)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Create ``<folder>/_SUCCESS`` (an empty file), the mark ``is_complete`` looks for."""
     fs, p = _fs_path(spark, f"{folder.rstrip('/')}/_SUCCESS")
