@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from viewrank.functions import item_key, millis
 
 # A dictionary with at most this many rows is broadcast to every task; a
 # larger one takes a shuffle join, where adaptive execution splits hot items.
 MAX_BROADCAST_ITEMS = 2_000_000
+# The same goes for a table of few but long rows: every task would hold a copy.
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 def typed_views(page_views: DataFrame) -> DataFrame:
@@ -22,13 +25,16 @@ def typed_views(page_views: DataFrame) -> DataFrame:
     )
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` provably has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` provably has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
     Reads at most ``max_rows + 1`` rows, so the check stays cheap however
     large the table is.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    varying = [f.name for f in df.schema.fields if not isinstance(f.dataType, (NumericType, BooleanType, DatetimeType))]
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in varying), F.lit(8 * len(df.columns)))
+    seen = df.limit(max_rows + 1).select(size.cast("long").alias("size")).agg(F.count("*"), F.sum("size")).first()
+    return seen[0] <= max_rows and (seen[1] or 0) <= max_bytes
 
 
 def attach_brands(
