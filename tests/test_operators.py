@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from viewrank.functions import hour_of_day, item_key, local_day, millis, parse_day, time_bucket
-from viewrank.operators import dwell, ranking
+from viewrank.operators import dwell, enrich, ranking
 from viewrank.operators.neighbors import with_neighbors
 from viewrank.operators.ordering import number_in_order
 
@@ -149,3 +149,21 @@ def test_time_beyond_bigint_becomes_null_for_its_brand_alone(spark):
     assert {r["brand_name"]: r["time"] for r in dwell.pair_totals(views, tail="zero").collect()} == {"A": None, "B": 10**18}
     by_time = ranking.brand_time(dwell.with_dwell(views))
     assert {r["brand_name"]: r["time"] for r in by_time.collect()} == {"A": None, "B": 10**18}
+
+
+def test_heavy_visitors_get_the_same_neighbours(spark):
+    rows = [(s, t, f"u{t % 3}", "AB"[t % 2]) for s, n in (("heavy", 60), ("light", 5), (None, 30)) for t in range(n)]
+    views = spark.createDataFrame(rows, "session_id string, ts_ms long, url string, brand_name string")
+    assert dwell.heavy_buckets(views) is None
+    assert dwell.heavy_buckets(views, 20).count() == 2
+    plain = dwell.with_next_view(views, want_prev=True)
+    cut = dwell.with_next_view(views, want_prev=True, slice_ms=7, heavy_views=20)
+    assert sorted(map(repr, cut.select(plain.columns).collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_few_but_long_rows_are_not_broadcast(spark):
+    lookup = spark.range(10).selectExpr("id", "repeat('x', 1000) as name", "array(id) as ids", "current_date() as day")
+    assert enrich.fits_broadcast(lookup, 10) and not enrich.fits_broadcast(lookup, 9)
+    assert enrich.fits_broadcast(lookup, 10, max_bytes=11_000)
+    assert not enrich.fits_broadcast(lookup, 10, max_bytes=10_000)
+    assert enrich.fits_broadcast(lookup.limit(0), 10)

@@ -30,6 +30,9 @@ TAILS = ("legacy", "as_of", "zero")
 # with under a gigabyte; sparse visitors' slices hold one or two views, which
 # all pass the small second window as slice edges.
 SLICE_MS = 60_000
+# A visitor with more views is sorted slice by slice, by many tasks.
+HEAVY_VIEWS = 1_000_000
+VISITOR_BUCKETS = 1 << 22
 
 
 def as_of_millis(as_of: dt.datetime | int | None) -> int:
@@ -65,28 +68,58 @@ def view_slice(slice_ms: int = SLICE_MS) -> Column:
     return F.struct(time_bucket("ts_ms", slice_ms).alias("t"), untimed_url.alias("u"))
 
 
+def heavy_buckets(views: DataFrame, heavy_views: int = HEAVY_VIEWS) -> DataFrame | None:
+    """Hash buckets of visitors that hold over ``heavy_views`` rows; None if there are none.
+
+    The counts are a sketch of fixed size, however many visitors there are.
+    They never fall short of a visitor's rows, so none is missed; a light
+    visitor may share a heavy one's bucket, which changes the plan alone.
+    """
+    counts = views.groupBy(visitor_bucket().alias("bucket")).count().filter(F.col("count") > heavy_views)
+    found = [(r["bucket"],) for r in counts.collect()]
+    return views.sparkSession.createDataFrame(found, "bucket int") if found else None
+
+
+def visitor_bucket() -> Column:
+    return F.pmod(F.xxhash64("session_id"), F.lit(VISITOR_BUCKETS)).cast("int")
+
+
 def with_next_view(
     views: DataFrame,
     carry: tuple[str, ...] = ("ts_ms",),
     slice_ms: int = SLICE_MS,
     want_prev: bool = False,
+    heavy_views: int = HEAVY_VIEWS,
 ) -> DataFrame:
     """Each view with the next (and optionally previous) view of its visitor.
 
+    Visitors of up to ``heavy_views`` views pass one window; only heavier ones
+    are cut into slices of ``slice_ms``, which takes a second window.
+
     Columns beyond the ordering keys are carried through the windows and,
     because the order must be total, break ties; project them away first
     (``view_columns``) when they are not needed.
     """
-    return with_neighbors(
-        views,
-        key=["session_id"],
-        order=view_order(),
-        order_names=["ts_ms", "url", "brand_name"],
-        bucket=view_slice(slice_ms),
-        carry=list(carry),
-        want_next=True,
-        want_prev=want_prev,
-    )
+
+    def linked(rows: DataFrame, bucket: Column | None) -> DataFrame:
+        return with_neighbors(
+            rows,
+            key=["session_id"],
+            order=view_order(),
+            order_names=["ts_ms", "url", "brand_name"],
+            bucket=bucket,
+            carry=list(carry),
+            want_next=True,
+            want_prev=want_prev,
+        )
+
+    heavy = heavy_buckets(views, heavy_views)
+    if heavy is None:
+        return linked(views, None)
+    # A few rows for each of the fixed number of buckets, so their size has a bound.
+    of = visitor_bucket() == F.col("bucket")
+    light = views.join(F.broadcast(heavy), of, "left_anti")
+    return linked(light, None).unionByName(linked(views.join(F.broadcast(heavy), of, "left_semi"), view_slice(slice_ms)))
 
 
 def with_dwell(

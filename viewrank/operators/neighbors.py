@@ -44,7 +44,7 @@ def with_neighbors(
     key: Sequence[str],
     order: Sequence[Column],
     order_names: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     carry: Sequence[str],
     want_next: bool = True,
     want_prev: bool = False,
@@ -53,12 +53,12 @@ def with_neighbors(
 
     ``has_next`` and ``has_prev`` tell whether the row has a neighbour in its
     group at all, since a neighbour's value may itself be null.  ``order`` must
-    be consistent with ``bucket``: rows of a smaller bucket come first.
+    be consistent with ``bucket``: rows of a smaller bucket come first.  Without
+    a bucket each group is one slice, for groups that fit a task.
     """
-    sliced = df.withColumn(_BUCKET, bucket)
     full_order = list(order) + _tiebreak(df, list(key) + list(order_names))
-    w_in = Window.partitionBy(*key, _BUCKET).orderBy(*full_order)
-    cols = [F.row_number().over(w_in).alias(_RN)]
+    w_in = Window.partitionBy(*key, *([_BUCKET] if bucket is not None else [])).orderBy(*full_order)
+    cols = []
     for c in carry:
         if want_next:
             cols.append(F.lead(c).over(w_in).alias(f"next_{c}"))
@@ -66,7 +66,9 @@ def with_neighbors(
             cols.append(F.lag(c).over(w_in).alias(f"prev_{c}"))
     cols.append(F.lead(F.lit(True)).over(w_in).isNotNull().alias("has_next"))
     cols.append(F.lag(F.lit(True)).over(w_in).isNotNull().alias("has_prev"))
-    ranked = sliced.select("*", *cols)
+    if bucket is None:
+        return df.select("*", *cols)
+    ranked = df.withColumn(_BUCKET, bucket).select("*", F.row_number().over(w_in).alias(_RN), *cols)
     ranked = ranked.withColumn(_FIRST, ~F.col("has_prev")).withColumn(_LAST, ~F.col("has_next"))
 
     inner = ranked.filter(F.col("has_prev") & F.col("has_next"))
