@@ -116,3 +116,34 @@ def test_totals_of_whole_log(spark, sf0001):
     logs, dictionary = _views(spark, sf0001)
     totals = session_brand_totals(enrich.branded_views(logs, dictionary))
     assert totals.agg({"views": "sum"}).first()[0] == enrich.branded_views(logs, dictionary).count()
+
+
+def test_one_day_is_replaced_also_after_a_stop(spark, monkeypatch):
+    schema = "session_id string, url string, timestamp long, partition date"
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    path = os.path.join(scratch(), "logs")
+    files.write_logs(spark.createDataFrame([("old", "u", 1, d) for d in days], schema), path)
+
+    def sessions():
+        return sorted((r["partition"].day, r["session_id"]) for r in files.read_logs(spark, path).collect())
+
+    # A made-up second delivery of the second day, and a new fourth day.
+    again = spark.createDataFrame([("new", "u", 1, days[1]), ("new", "v", 1, dt.date(2024, 1, 4))], schema)
+    assert files.replace_log_days(again, path) == ["partition=2024-01-02", "partition=2024-01-04"]
+    assert sessions() == [(1, "old"), (2, "new"), (3, "old"), (4, "new")]
+
+    real, calls = files.rename, []
+
+    def stopped(spark, src, dst):
+        calls.append(src)
+        if len(calls) == 2:
+            raise OSError("stopped")
+        real(spark, src, dst)
+
+    monkeypatch.setattr(files, "rename", stopped)
+    with pytest.raises(OSError):
+        files.replace_log_days(spark.createDataFrame([("third", "u", 1, d) for d in days[:2]], schema), path)
+    monkeypatch.setattr(files, "rename", real)
+    assert files.finish_replacements(spark, path) == ["partition=2024-01-01", "partition=2024-01-02"]
+    assert sessions() == [(1, "third"), (2, "third"), (3, "old"), (4, "new")]
+    assert files.finish_replacements(spark, path) == []

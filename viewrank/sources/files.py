@@ -36,6 +36,9 @@ _CSV_READ = {
     "mode": "FAILFAST",
 }
 
+# Folders with these names are not read as part of a log.
+_INCOMING, _REPLACED = "_incoming-", "_replaced-"
+
 REPORT_HEADERS = {
     "byCount": ["session_id", "brand_name", "count", "rank"],
     "byTime": ["session_id", "brand_name", "time", "rank"],
@@ -100,6 +103,36 @@ def write_logs(views: DataFrame, path: str, mode: str = "errorifexists") -> None
     out.hint("rebalance", "partition").write.mode(mode).options(**_CSV_WRITE).partitionBy("partition").csv(path)
 
 
+def replace_log_days(views: DataFrame, path: str) -> list[str]:
+    """Put each day that ``views`` holds in the place of that day's folder under ``path``; other days stay.
+
+    The days are written under a hidden name first and moved once all are
+    complete, so a stop while writing changes nothing.  After a stop while
+    moving, ``finish_replacements`` (or the next replacement) moves the rest.
+    The old folders stay beside the new ones under a hidden name.  Returns the
+    folders that were replaced or added.
+    """
+    finish_replacements(views.sparkSession, path)
+    write_logs(views, f"{path.rstrip('/')}/{_INCOMING}{uuid.uuid4().hex[:12]}")
+    return finish_replacements(views.sparkSession, path)
+
+
+def finish_replacements(spark: SparkSession, path: str) -> list[str]:
+    """Move day folders into place that were completely written for it; returns their names."""
+    root, moved = path.rstrip("/"), []
+    for incoming in list_folders(spark, root):
+        if not incoming.startswith(_INCOMING) or not is_complete(spark, f"{root}/{incoming}"):
+            continue
+        old = f"{root}/{_REPLACED}{incoming.removeprefix(_INCOMING)}"
+        for day in list_folders(spark, f"{root}/{incoming}"):
+            # Without an old folder the day is new, or the stop came between the two moves.
+            if path_exists(spark, f"{root}/{day}"):
+                rename(spark, f"{root}/{day}", f"{old}/{day}")
+            rename(spark, f"{root}/{incoming}/{day}", f"{root}/{day}")
+            moved.append(day)
+    return moved
+
+
 def _restored(df: DataFrame) -> DataFrame:
     """``df`` with empty strings where the file has quoted empty values."""
     texts = [name for name, kind in df.dtypes if kind == "string"]
