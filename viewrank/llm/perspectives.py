@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.llm.texts import column
+from viewrank.operators.ordering import number_in_order
+from viewrank.sources.tables import stored
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
@@ -25,8 +27,8 @@ def rotate_perspectives(
     ``mask`` lists the ``start`` and ``end`` of the characters to learn from:
     what the assistant says, with its end mark.
 
-    A dialogue of over 512 turns has several rows; ``first_turn``, then
-    ``part``, order them.  Turns sort by number (null first), speaker and text;
+    A dialogue of over 512 turns has several rows for each speaker, numbered by
+    ``part``; ``first_turn`` is the number of the first turn in it.  Turns sort by number (null first), speaker and text;
     a turn that is repeated exactly is rendered once.  A null text is empty and
     a null speaker is called ``unknown``; turns without ``id`` form one
     dialogue.  Marks inside texts are broken up with a space, so no text can
@@ -39,12 +41,9 @@ def rotate_perspectives(
         _plain(F.coalesce(column(speaker).cast("string"), F.lit("unknown"))).alias("speaker"),
         _plain(F.coalesce(column(text).cast("string"), F.lit(""))).alias("text"),
     ).distinct()
-    stretch = F.floor(F.col("turn") / PART_TURNS)
-    order = Window.partitionBy("id", "stretch").orderBy("turn", "speaker", "text")
     parts = (
-        rows.withColumn("stretch", stretch)
-        .withColumn("part", F.floor((F.row_number().over(order) - 1) / PART_TURNS).cast("int"))
-        .groupBy("id", "stretch", "part")
+        in_parts(rows)
+        .groupBy("id", "part")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
     )
     speakers = rows.filter(F.col("speaker") != SYSTEM).select(F.col("id").alias("of"), F.col("speaker").alias("me")).distinct()
@@ -62,6 +61,21 @@ def rotate_perspectives(
     )
 
 
+def in_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``part``, which goes up after every ``PART_TURNS`` turns of a dialogue, however they are numbered."""
+    long = rows.groupBy("id").agg(F.count("*").alias("n")).filter(F.col("n") > PART_TURNS).select(F.col("id").alias("of"))
+    long = stored(long, "long-dialogues")
+    if long.isEmpty():
+        return rows.withColumn("part", F.lit(0))
+    same = F.col("id").eqNullSafe(F.col("of"))
+    order = [F.asc_nulls_first("id"), F.asc_nulls_first("turn"), F.col("speaker"), F.col("text")]
+    placed = number_in_order(rows.join(long, same, "left_semi"), order, "n")
+    first = placed.groupBy(F.col("id").alias("of")).agg(F.min("n").alias("first"))
+    part = F.floor((F.col("n") - F.col("first")) / PART_TURNS).cast("int")
+    cut = placed.join(first, same).select("id", "turn", "speaker", "text", part.alias("part"))
+    return rows.join(long, same, "left_anti").withColumn("part", F.lit(0)).unionByName(cut)
+
+
 def _plain(text: Column) -> Column:
     return F.replace(text, F.lit("<|"), F.lit("< |"))
 
