@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank import schemas
+from viewrank.sources.tables import shared_dir
 
 _CSV_WRITE = {
     "header": "true",
@@ -205,8 +206,9 @@ def write_report(
     """Write one ranking as headed CSV to ``<dest>/<kind>/<run_date>/``.
 
     The rows are sorted by ``(session_id, rank)`` with a distributed range
-    sort; ``single_file`` then streams the sorted partitions, in order, through
-    one writer, otherwise every partition writes its own ordered part file.
+    sort.  For a ``single_file`` the sorted parts are kept in the checkpoint
+    folder, and one writer only strings them together; otherwise every
+    partition writes its own ordered part file.
     The folder is written under a hidden name beside its final place and moved
     there once Spark has committed it, so readers never see a partial report.
 
@@ -225,7 +227,9 @@ def write_report(
     columns = REPORT_HEADERS[kind]
     rows = ranked.select(*columns).orderBy(F.asc_nulls_first("session_id"), F.asc("rank"))
     if single_file:
-        rows = rows.coalesce(1)
+        # Without the checkpoint the one writer would do all the sorting too.
+        shared_dir(spark)
+        rows = rows.checkpoint().coalesce(1)
     hidden = f"{dest.rstrip('/')}/{kind}/_{run_date.isoformat()}"
     staging = f"{hidden}.staging-{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").options(**_CSV_WRITE).csv(staging)
