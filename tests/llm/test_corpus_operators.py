@@ -346,9 +346,9 @@ def test_revisits(spark):
 
 
 def test_url_lists_match_a_check_of_every_rule(spark):
-    rules = [("com", "/", "allow"), ("b.com", "/en/", "block"), ("www.b.com", "/en/", "allow"), ("net", "/e", "block"), ("net", "/e", "allow"), ("org", None, "block")]
+    rules = [("com", "/", "allow"), ("b.com", "/en/", "block"), ("www.b.com", "/en/", "allow"), ("net", "/e", "block"), ("net", "/e", "allow"), ("org", None, "block"), ("io", "/xy", "allow"), ("a.io", "/", "block")]
     rnd = random.Random(8)
-    urls = [None, "", "b.com/en/", "http://", "HTTP://B.COM/en/x?y", "http://com", "http://xcom/", "http://a.b.com/en/?://", "http://b.com/en/x", "http://b.com/en/x"]
+    urls = [None, "", "http://a.io/xyz", "b.com/en/", "http://", "HTTP://B.COM/en/x?y", "http://com", "http://xcom/", "http://a.b.com/en/?://", "http://b.com/en/x", "http://b.com/en/x"]
     urls += [f"http://{rnd.choice(['www.b.com', 'x.www.b.com', 'b.com', 'a.net', 'o.org', 'xnet'])}{rnd.choice(['', '/', '/en/', '/en', '/EN/a', '/e#/en/'])}" for _ in range(40)]
     got = url_lists.judge_urls(
         spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
@@ -359,9 +359,9 @@ def test_url_lists_match_a_check_of_every_rule(spark):
         rest = (urls[r["page_id"]] or "").partition("://")[2]
         host, path = re.match(r"([^/?#]*)([^?#]*)", rest).groups()
         host = host.lower()
-        fits = [(len(h + (p or "")), h + (p or ""), v) for h, p, v in rules if ("." + host).endswith("." + h) and path.startswith(p or "")]
-        best = max(fits, default=(0, None, "allow"))
-        assert (r["host"], r["path"], r["rule"], r["verdict"]) == (host, path, *best[1:])
+        fits = [(len(h + (p or "")), len(h), h + (p or ""), v) for h, p, v in rules if ("." + host).endswith("." + h) and path.startswith(p or "")]
+        best = max(fits, default=(0, 0, None, "allow"))
+        assert (r["host"], r["path"], r["rule"], r["verdict"]) == (host, path, *best[2:])
 
 
 def test_documents_are_kept_when_nothing_is_labelled(spark):

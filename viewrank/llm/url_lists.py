@@ -31,8 +31,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", url: str
 
     ``rules`` has ``(host, path, verdict)``.  A rule fits its host and all
     subdomains if the URL's path starts with the rule's.  The longest fitting
-    rule decides (ties in length cannot differ in text); of a rule listed with
-    two verdicts the alphabetically last, so ``block`` before ``allow``.
+    rule decides, of equally long ones that with the longer host; of a rule
+    listed with two verdicts the alphabetically last, so ``block`` before ``allow``.
     ``rule`` is its host and path, or null where none fits and ``default``
     holds.  Rules with a null or an empty host are ignored.  A null URL has an
     empty host and path.  Repeated rows are judged alike, and other columns are
@@ -51,16 +51,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", url: str
     host, path = host_and_path(column(url).cast("string"))
     judged = pages.select(column(id).alias(id), host.alias("host"), path.alias("path"))
     lengths = sorted(row[0] for row in listed.select("path_length").distinct().collect())
-    keys = judged.select("host", "path").distinct().withColumn("rule", F.explode(_keys(lengths)))
+    # No rule fits without a host, and all such rows would meet in one task of the join.
+    hosted, bare = judged.filter("host != ''"), judged.filter("host = ''")
+    keys = hosted.select("host", "path").distinct().withColumn("rule", F.explode(_keys(lengths)))
     best = (
         _possible(keys, listed)
         .join(listed, "rule")
         .groupBy("host", "path")
-        .agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "verdict")).alias("best"))
+        .agg(F.max(F.struct(F.length("rule").alias("length"), -F.col("path_length"), "rule", "verdict")).alias("best"))
     )
-    return judged.join(best, ["host", "path"], "left").select(
+    found = hosted.join(best, ["host", "path"], "left").select(
         column(id), "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )
+    nothing = [F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict")]
+    return found.unionByName(bare.select(column(id), "host", "path", *nothing))
 
 
 def _keys(lengths: list[int]) -> Column:
