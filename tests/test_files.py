@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from viewrank.plans import rankings, reports
 from viewrank.sources import files
@@ -147,3 +148,20 @@ def test_one_day_is_replaced_also_after_a_stop(spark, monkeypatch):
     assert files.finish_replacements(spark, path) == ["partition=2024-01-01", "partition=2024-01-02"]
     assert sessions() == [(1, "third"), (2, "third"), (3, "old"), (4, "new")]
     assert files.finish_replacements(spark, path) == []
+
+
+def test_a_day_delivered_again_changes_nothing(spark):
+    views = spark.createDataFrame(
+        [("s1", "https://shop.test/A1", 1000, dt.date(2024, 1, 1)), ("s1", "https://shop.test/B1", 5000, dt.date(2024, 1, 2))],
+        "session_id string, url string, timestamp long, partition date",
+    )
+    dictionary = spark.createDataFrame([("Alder", "A1"), ("Birch", "B1"), ("Cedar", "C1")], "brand_name string, item_id string")
+    root = scratch()
+    files.write_logs(views, f"{root}/logs")
+    reports.run_reports(spark, views, dictionary, f"{root}/reports")
+    second = views.filter("partition = '2024-01-02'")
+    assert reports.restate_days(spark, second, f"{root}/logs", dictionary, f"{root}/reports").count() == 0
+    # Made-up correction: the second view was of another brand.
+    other = second.withColumn("url", F.lit("https://shop.test/C1"))
+    changes = reports.restate_days(spark, other, f"{root}/logs", dictionary, f"{root}/reports").filter("kind = 'byCount'")
+    assert sorted(tuple(r)[2:] for r in changes.collect()) == [("Birch", 1, 2, None, None), ("Cedar", None, None, 1, 2)]
