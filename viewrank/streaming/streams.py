@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from viewrank.operators import enrich
-from viewrank.plans.rankings import TOP_X, top_brands_by_time
 from viewrank.operators.ranking import top_brands
+from viewrank.plans.rankings import TOP_X
 from viewrank.sources import files, log_lines
-from viewrank.streaming.state import VersionedTable, only_keys, without_keys
+from viewrank.streaming.incremental import DailyLog
+from viewrank.streaming.state import LatestGroups, MergedTable, only_keys, without_keys
 
 RAW_VIEWS = T.StructType(
     [T.StructField(c, T.StringType()) for c in ("session_id", "url", "timestamp", "partition")]
@@ -62,18 +63,20 @@ def start_ranked_views_stream(
 ) -> StreamingQuery:
     """Keep each session's top brands by views current as views stream in.
 
-    Spark's state store keeps the running count per (session, brand); each
-    micro-batch's changed counts are merged into a standing counts table, and
-    the ranking is republished from it.  Nothing is dropped as late.
+    Spark's state store keeps the running count per (session, brand).  Each
+    micro-batch adds its changed counts to a standing table and ranks only the
+    sessions among them anew.  Nothing is dropped as late.
     """
     views = enrich.branded_views(_source(spark, landing, RAW_VIEWS, files_per_batch), dictionary)
     counts = views.groupBy("session_id", "brand_name").agg(F.count(F.lit(1)).alias("count"))
-    totals = VersionedTable(spark, f"{out}/counts")
-    ranking = VersionedTable(spark, f"{out}/ranking")
+    # Counts only rise, so the largest one of a key is current.
+    totals = MergedTable(spark, f"{out}/counts", ["session_id", "brand_name"], {"count": F.max})
+    ranking = LatestGroups(spark, f"{out}/ranking", "session_id")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        current = totals.upsert(batch, ["session_id", "brand_name"], batch_id)
-        ranking.write(top_brands(current, "count", top_x), batch_id)
+        totals.add(batch, batch_id)
+        touched = only_keys(totals.read(batch_id), totals.change(batch_id), ["session_id"])
+        ranking.replace(top_brands(touched, "count", top_x), batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
@@ -91,21 +94,18 @@ def start_ranked_time_stream(
 ) -> StreamingQuery:
     """Keep each session's top brands by measured time current, in any arrival order.
 
-    A view may land between two earlier ones and split their gap, so each
-    micro-batch appends its views to a standing view table and re-ranks only
-    the sessions it touched, from all of their stored views.
+    A view may land between two earlier ones and split their gap.  Each
+    micro-batch is put between the stored views as a delivered folder of
+    ``DailyLog`` is, and only the sessions it touched are ranked anew.
     """
     source = _source(spark, landing, RAW_VIEWS, files_per_batch)
-    stored = f"{out}/views"
-    ranking = VersionedTable(spark, f"{out}/ranking")
+    log = DailyLog(spark, f"{out}/log", dictionary, top_x, tail="zero")
+    ranking = LatestGroups(spark, f"{out}/ranking", "session_id")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        fresh = enrich.branded_views(batch, dictionary)
-        fresh.write.mode("overwrite").parquet(f"{stored}/batch={batch_id}")
-        everything = spark.read.parquet(stored).filter(F.col("batch") <= batch_id).drop("batch")
-        touched = fresh.select("session_id").distinct()
-        ranked = top_brands_by_time(only_keys(everything, touched, ["session_id"]), top_x, "zero")
-        ranking.replace_groups(ranked, touched, ["session_id"], batch_id)
+        log.process(str(batch_id), batch)
+        touched = only_keys(log.current_totals(), log.last_changes(), ["session_id"])
+        ranking.replace(top_brands(touched, "time", top_x), batch_id)
 
     writer = source.writeStream.foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
@@ -113,7 +113,7 @@ def start_ranked_time_stream(
 
 def read_ranking(spark: SparkSession, out: str) -> DataFrame:
     """The current ranking a ranking stream published under ``out``."""
-    table = VersionedTable(spark, f"{out}/ranking").read()
+    table = LatestGroups(spark, f"{out}/ranking", "session_id").read()
     if table is None:
         raise FileNotFoundError(f"no ranking published under {out}")
     return table
@@ -166,8 +166,7 @@ def start_visits_stream(
 ) -> StreamingQuery:
     """Visits closed after 30 idle minutes, each appended once the watermark passes it.
 
-    A session window grows while views are at most 30 minutes apart (the gap
-    is 30 minutes and 1 ms because window ends are exclusive).
+    A session window grows while views are at most 30 minutes apart.
     """
     views = _live_views(spark, landing, None, files_per_batch).filter(F.col("session_id").isNotNull())
     visits = views.groupBy("session_id", F.session_window("event_time", VISIT_IDLE)).agg(
