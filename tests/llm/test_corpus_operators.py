@@ -288,11 +288,41 @@ def test_notices_name_their_licence():
         "Licensed under the Apache License 2.0": ["Apache-2.0"],
         "Licensed under the Apache License, Version 1.1": [],
         "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "SPDX-License-Identifier: Apache-1.1": [],
+        "Name: tool\nLicense: MIT\nVersion: 3": ["MIT"],
+        "License: GPLv3": ["GPL-3.0"],
+        "The code is under the GPL v2.": ["GPL-2.0"],
+        "Licensed under CC BY-SA 2.0": ["CC-BY-SA-2.0"],
+        "Licensed under CC0.": ["CC0-1.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "Released under the ISC License": ["ISC"],
+        f"(c) Somebody. All rights reserved.\n{licenses.NOTICES['BSD'][1]}": ["BSD"],
+        f"Released under the MIT License. {'Other words. ' * 20}All rights reserved.": ["MIT", "All-Rights-Reserved"],
     }
     scanner = licenses.Scanner(licenses.NOTICES)
     assert {text: [f[0] for f in scanner.scan(text)] for text in expected} == expected
 
 
+def test_planted_notices_are_found_wherever_words_are_lost():
+    rnd = random.Random(9)
+    filler = [f"filler{i}" for i in range(50)]
+    scanner = licenses.Scanner(licenses.NOTICES)
+    for planted in scanner.templates * 3:
+        words = list(planted.words)
+        named = {i for begin, end, _ in planted.names for i in range(begin, end)}
+        free = [i for i in range(len(words)) if i not in named]
+        lost = rnd.sample(free, min(len(free), int(len(words) * 0.2 + 1e-9)))
+        # Made-up texts: the notice without some words, or with others in their place.
+        for instead in ([], [rnd.choice(filler)]):
+            kept = [w for i, word in enumerate(words) for w in ([word] if i not in lost else instead)]
+            before, after = (rnd.choices(filler, k=rnd.randrange(60)) for _ in range(2))
+            text = " ".join([*before, *kept, *after]).replace("license: ", "license:")
+            assert planted.license in [f[0] for f in scanner.scan(text)], (planted, text)
+            assert not scanner.scan(" ".join(before + after))
+
+
 def test_reserved_rights_are_found_whole():
     scanner = licenses.Scanner(licenses.NOTICES, coverage=0.6)
     assert scanner.scan("(c) Somebody. All rights reserved.") == [("All-Rights-Reserved", 1.0, 2, 4)]

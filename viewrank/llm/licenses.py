@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from viewrank.llm.texts import column, groups
 
+RESERVED = "All-Rights-Reserved"
 # Common wordings of licence notices.  Words in square brackets tell a licence
 # from others: they must all be there, next to each other.
 NOTICES = {
@@ -38,7 +39,18 @@ NOTICES = {
         "Licensed under the [Mozilla Public License, version 2].0.",
         "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2].0.",
     ),
-    "All-Rights-Reserved": ("[All rights reserved].",),
+    "BSL-1.0": ("Distributed under the [Boost Software License, Version 1].0.",),
+    "ISC": (
+        "Released under the [ISC] License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose [with or without fee] is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "CC0-1.0": (
+        "Licensed under [CC0].",
+        "To the extent possible under law, the author has [waived all copyright] and related or neighboring rights "
+        "to this work.",
+    ),
+    RESERVED: ("[All rights reserved].",),
 }
 for _name, _kind, _version in (
     ("GPL-2.0", "General", "2"),
@@ -53,6 +65,8 @@ for _name, _kind, _version in (
         f"This program is free software: you can redistribute it and/or modify it under the terms of the [GNU {_kind} "
         f"Public License] as published by the Free Software Foundation, either [version {_version}] of the License, or "
         "(at your option) any later version.",
+        *(f"[under {the}{_name.partition('-')[0]}{space}v{_version}]" for the in ("", "the ") for space in ("", " ")),
+        f"[License: {_name.partition('-')[0]}v{_version}]",
     )
 for _name, _kind in (
     ("BY", "Attribution"),
@@ -62,15 +76,21 @@ for _name, _kind in (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ):
-    for _version in "34":
-        NOTICES[f"CC-{_name}-{_version}.0"] = (
-            f"Licensed under [CC {_name} {_version}].0.",
-            f"This work is licensed under a Creative Commons [{_kind} {_version}].0 International License.",
+    for _version, _number in (("2.0", "2.0]"), ("2.5", "2.5]"), ("3.0", "3].0"), ("4.0", "4].0")):
+        NOTICES[f"CC-{_name}-{_version}"] = (
+            f"Licensed under [CC {_name} {_number}.",
+            f"This work is licensed under a Creative Commons [{_kind} {_number} International License.",
         )
+# Source files and package descriptions name a licence by its identifier alone.
+for _name in NOTICES.keys() - {RESERVED}:
+    NOTICES[_name] += (f"[SPDX-License-Identifier: {_name}]", f"[License: {_name}]")
+# A grant this many words from "All rights reserved" or nearer stands against it.
+GRANT_WITHIN = 20
 # Share of a notice's words that must be found in order.
 COVERAGE = 0.8
 
-_WORD = re.compile(r"[^\W_]+")
+# "License:" before an identifier is a word of its own, unlike the end of a sentence there.
+_WORD = re.compile(r"\blicense:(?=\s*(?:mit|apache|bsd|bsl|isc|mpl|[al]?gpl(?:v\d)?|cc0?)\b)|[^\W_]+")
 
 
 def find_notices(
@@ -90,7 +110,8 @@ def find_notices(
     Words are runs of letters and digits, and case is ignored; positions count
     words from 0.  Of overlapping finds the best covered one is returned, then
     the longest, then the first; those of two licences that are both named,
-    in different places, are both returned.  Texts without notices, null ones
+    in different places, are both returned, but reserved rights only where no
+    licence is granted close by.  Texts without notices, null ones
     included, have no rows; repeated rows are searched alike, and other
     columns are ignored.
     """
@@ -132,6 +153,10 @@ class Find(NamedTuple):
         (a, b), (c, d) = (self.named, other.named) if self.license != other.license else (self[3:5], other[3:5])
         return a <= d and c <= b
 
+    def beside(self, other: Find) -> bool:
+        """Whether at most ``GRANT_WITHIN`` words lie between both."""
+        return max(self.first - other.last, other.first - self.last) <= GRANT_WITHIN + 1
+
 
 def template(license: str, notice: str) -> Template:
     """The template of a notice with its naming words in square brackets."""
@@ -177,7 +202,9 @@ class Scanner:
                 kept.append(find)
                 for block in blocks:
                     near.setdefault(block, []).append(find)
-        return sorted(((f.license, f.coverage, f.first, f.last) for f in kept), key=lambda f: (f[2], f[0]))
+        grants = [f for f in kept if f.license != RESERVED]
+        stands = [f for f in kept if f.license == RESERVED and not any(f.beside(g) for g in grants)]
+        return sorted(((f.license, f.coverage, f.first, f.last) for f in grants + stands), key=lambda f: (f[2], f[0]))
 
     def _search(self, words: list[str], template: Template, places: dict[str, list[int]]) -> Iterator[Find]:
         """Align the template wherever one of its rarest words stands in the text.
