@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewrank.sources.tables import stored
+
 # Headers that a not-modified response may update in the stored one.
 PERMITTED = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 # Captures of a URL are searched slice by slice, so one busy URL is spread over many tasks.
 SLICE_SECONDS = 3600
+# The revisits of one response get its body from several tasks, about this many in each.
+REVISITS_A_TASK = 4096
+_BUCKETS = 1 << 16
 
 
 def canonical_url(url: Column) -> Column:
@@ -57,11 +62,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         )
         .withColumn("slice", F.floor(F.col("at") / (SLICE_SECONDS * 1_000_000)))
     )
-    named = _resolved(_latest_response(captures))
+    named = stored(_resolved(_latest_response(captures)), "revisits")
     revisits = records.filter(F.col("status") == 304).select("record_id", "url", "captured_at", F.col("headers").alias("own"))
     responses = records.filter(F.col("status") == 200).select(F.col("record_id").alias("response_id"), "headers", "body")
     found = revisits.dropDuplicates(["record_id"]).join(named, "record_id", "left")
-    whole = found.join(responses.dropDuplicates(["response_id"]), "response_id", "left")
+    whole = _with_responses(found, responses.dropDuplicates(["response_id"]), named)
     return whole.select(
         "record_id",
         "url",
@@ -100,6 +105,27 @@ def _resolved(revisits: DataFrame) -> DataFrame:
     )
 
 
+def _with_responses(found: DataFrame, responses: DataFrame, named: DataFrame) -> DataFrame:
+    """``found`` revisits with their response's columns, however many share one.
+
+    Responses are counted in a fixed number of buckets.  Those of a bucket with
+    many revisits are joined in parts: each revisit belongs to one part, and
+    every part has its own copy of the response.
+    """
+    bucket = F.pmod(F.xxhash64("response_id"), F.lit(_BUCKETS))
+    counts = named.filter(F.col("response_id").isNotNull()).groupBy(bucket.alias("bucket")).count()
+    many = counts.filter(F.col("count") > REVISITS_A_TASK).select("bucket", F.ceil(F.col("count") / REVISITS_A_TASK).alias("parts"))
+
+    def with_parts(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(many), bucket == F.col("bucket"), "left").drop("bucket")
+
+    # Revisits without a response find none in any part, so they need not stay together.
+    parts = F.when(F.col("response_id").isNull(), _BUCKETS).otherwise(F.coalesce("parts", F.lit(1)))
+    dealt = with_parts(found).withColumn("part", F.pmod(F.xxhash64("record_id"), parts)).drop("parts")
+    copies = with_parts(responses).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)))
+    return dealt.join(copies.drop("parts"), ["response_id", "part"], "left")
+
+
 def merged_headers(stored: Column, update: Column) -> Column:
     """``stored`` headers with those of ``update`` that a not-modified response may change."""
     none = F.create_map().cast("map<string,string>")
