@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewrank.functions import hour_of_day, item_key, local_day, millis, parse_day, time_bucket
 from viewrank.operators import dwell, enrich, ranking
 from viewrank.operators.neighbors import with_neighbors
-from viewrank.operators.ordering import number_in_order
+from viewrank.operators.ordering import falling, number_between_cuts, number_in_order, rising
 
 ROW = st.tuples(
     st.sampled_from(["a", "b", "c", None]),
@@ -167,3 +167,21 @@ def test_few_but_long_rows_are_not_broadcast(spark):
     assert enrich.fits_broadcast(lookup, 10, max_bytes=11_000)
     assert not enrich.fits_broadcast(lookup, 10, max_bytes=10_000)
     assert enrich.fits_broadcast(lookup.limit(0), 10)
+
+
+def test_numbering_between_cuts_matches_a_sort(spark):
+    # Most rows share one time or have none, so ranges must also be cut by the other column.
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else (-1) ** i * 2**62 + i, f"s{i * 37 % 500}" if i % 11 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "t long, s string").repartition(6)
+    keys = [*falling(F.col("t")), *rising(F.col("s"))]
+    want = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1] is None, r[1] or ""))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        for enabled in ("true", "false"):  # one range, and several
+            spark.conf.set("spark.sql.adaptive.enabled", enabled)
+            got = sorted(number_between_cuts(df, keys, "pos").collect(), key=lambda r: r["pos"])
+            assert [r["pos"] for r in got] == list(range(1, 3001))
+            assert [(r["t"], r["s"]) for r in got] == want
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert number_between_cuts(df.limit(0), keys).count() == 0

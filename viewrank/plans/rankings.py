@@ -55,13 +55,8 @@ def brand_time(spark: SparkSession, base: str) -> DataFrame:
 def newest_views(spark: SparkSession, base: str) -> DataFrame:
     """All branded views newest first, numbered 1, 2, ... in that order."""
     views = load_branded_views(spark, base).select("session_id", "url", "brand_name", "ts_ms")
-    order = [
-        F.desc_nulls_last("ts_ms"),
-        F.asc_nulls_last("session_id"),
-        F.asc_nulls_last("url"),
-        F.asc_nulls_last("brand_name"),
-    ]
-    numbered = ordering.number_in_order(views, order, "position")
+    text = [key for c in ("session_id", "url", "brand_name") for key in ordering.rising(F.col(c))]
+    numbered = ordering.number_between_cuts(views, [*ordering.falling(F.col("ts_ms")), *text])
     return numbered.select("position", "session_id", "url", "brand_name", "ts_ms")
 
 
