@@ -66,7 +66,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = records.filter(F.col("status") == 304).select("record_id", "url", "captured_at", F.col("headers").alias("own"))
     responses = records.filter(F.col("status") == 200).select(F.col("record_id").alias("response_id"), "headers", "body")
     found = revisits.dropDuplicates(["record_id"]).join(named, "record_id", "left")
-    whole = _with_responses(found, responses.dropDuplicates(["response_id"]), named)
+    whole = _with_responses(found, responses, named)
     return whole.select(
         "record_id",
         "url",
@@ -123,7 +123,8 @@ def _with_responses(found: DataFrame, responses: DataFrame, named: DataFrame) ->
     parts = F.when(F.col("response_id").isNull(), _BUCKETS).otherwise(F.coalesce("parts", F.lit(1)))
     dealt = with_parts(found).withColumn("part", F.pmod(F.xxhash64("record_id"), parts)).drop("parts")
     copies = with_parts(responses).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)))
-    return dealt.join(copies.drop("parts"), ["response_id", "part"], "left")
+    # Repeated records go by the key of the join, so that bodies are shuffled once.
+    return dealt.join(copies.drop("parts").dropDuplicates(["response_id", "part"]), ["response_id", "part"], "left")
 
 
 def merged_headers(stored: Column, update: Column) -> Column:
