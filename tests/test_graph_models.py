@@ -72,6 +72,9 @@ def test_recommendations_are_new_brands(spark):
     seen = views.select("session_id", "brand_name").distinct().toPandas()
     assert not pd.merge(recs, seen, on=["session_id", "brand_name"]).shape[0]
     assert recs.groupby("session_id")["rank"].max().max() <= 2
+    # Whatever a visitor has seen, two of the eight brands are left to recommend unless fewer are.
+    n_seen = seen.groupby("session_id").size()
+    assert recs.groupby("session_id").size().reindex(n_seen.index, fill_value=0).eq((8 - n_seen).clip(upper=2)).all()
 
 
 def test_next_brand_model_beats_popularity_on_held_out_views(spark):

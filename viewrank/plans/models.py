@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,6 @@ def recommend_brands(views: DataFrame, top_k: int = RECOMMENDATIONS, rank: int =
     ratings = counts.join(users, "session_id").join(items, "brand_name").select(
         "user", "item", F.log1p("count").alias("strength")
     )
-    n_items = items.count()
     als = ALS(
         rank=rank,
         maxIter=10,
@@ -61,13 +62,29 @@ def recommend_brands(views: DataFrame, top_k: int = RECOMMENDATIONS, rank: int =
         checkpointInterval=5,
     )
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(n_items).select("user", F.explode("recommendations").alias("r"))
-    recs = recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
+    recs = _best_scored(model, ratings, top_k)
     fresh = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
     top = ranking.top_per_group(fresh, ["user"], "score", "item", top_k)
     return top.join(users, "user").join(items, "item").select("session_id", "brand_name", "score", "rank")
 
 
+def _best_scored(model: ALSModel, ratings: DataFrame, top_k: int) -> DataFrame:
+    """Each visitor's best brands by score, enough that ``top_k`` unseen ones are among them.
+
+    Visitors are taken together by how many brands they viewed, up to the next
+    power of two: that many and ``top_k`` more are asked for, not all brands.
+    Of brands with equal scores at that limit, any may be left out.
+    """
+    power = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
+    seen = stored(ratings.groupBy("user").agg(power.alias("power")), "brands-seen")
+    powers = sorted(r["power"] for r in seen.select("power").distinct().collect())
+    parts = [model.recommendForUserSubset(seen.filter(F.col("power") == p), (1 << p) + top_k) for p in powers]
+    # Without any visitor there is nothing to put together.
+    recs = reduce(DataFrame.unionByName, parts or [model.recommendForUserSubset(seen, top_k)])
+    recs = recs.select("user", F.explode("recommendations").alias("r"))
+    return recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
+
+
 def brand_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Five brands per visitor they have not viewed, from learned visitor and brand factors."""
     return recommend_brands(load_branded_views(spark, base))
