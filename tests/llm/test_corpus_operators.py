@@ -130,7 +130,9 @@ def test_near_duplicates_on_odd_rows(odd):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
-def test_overlaps_match_a_comparison_of_all_stretches(spark):
+@pytest.mark.parametrize("common", [32, 0])
+def test_overlaps_match_a_comparison_of_all_stretches(spark, monkeypatch, common):
+    monkeypatch.setattr(decontamination, "COMMON", common)
     rnd = random.Random(4)
     vocabulary = [f"w{i}" for i in range(60)]
     tests = [(i, ", ".join(rnd.choices(vocabulary, k=rnd.randint(5, 30)))) for i in range(8)] + [(20, None), (21, ""), (22, "w7!")]
@@ -155,7 +157,25 @@ def test_overlaps_match_a_comparison_of_all_stretches(spark):
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(tests, "item_id long, text string")
     )
     got = by_id(found, "overlap_words", "item_id", "n_items")
-    assert got == {d: (-min(m)[0], min(m)[1], len(m)) for d, m in expected.items()} and got
+    # Where one test stands for others, fewer are counted.
+    counted = {d: got[d][2] if not common and d in got and 1 <= got[d][2] <= len(m) else len(m) for d, m in expected.items()}
+    assert got == {d: (-min(m)[0], min(m)[1], counted[d]) for d, m in expected.items()} and got
+
+
+def test_a_passage_of_many_tests_is_not_compared_with_each(spark, monkeypatch):
+    # Made-up tests that quote one passage in words of their own, and documents that quote it too.
+    passage = " ".join(f"p{i}" for i in range(20))
+    docs = [(i, f"x{i} y{i} {passage} z{i}") for i in range(100)] + [(900, "p1 p2 p3 and others")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    joined = []
+    looked_up = decontamination.looked_up
+    monkeypatch.setattr(decontamination, "looked_up", lambda *a: joined.append(looked_up(*a)) or joined[-1])
+    for n in (50, 200):
+        tests = [(i, f"a{i} b{i} {passage} c{i} d{i}") for i in range(n)]
+        found = decontamination.contaminated(docs, spark.createDataFrame(tests, "item_id long, text string"))
+        assert by_id(found, "item_id", "overlap_words") == {i: (0, 13) for i in range(100)}
+    # Four times the tests give a document no more rows to look at.
+    assert joined[0].count() == joined[1].count() > 0
 
 
 def test_short_items_and_scripts_without_spaces_are_found(spark):

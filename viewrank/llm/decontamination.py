@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.llm.texts import column, groups
+from viewrank.sources.tables import stored
 
 # Two texts overlap if they share a stretch of this many words in which at
 # most so many are replaced.
@@ -29,6 +31,11 @@ _AROUND = _BEFORE + STRETCH
 # however many there are; a fuller map only lets more training seeds pass.
 _MAP_BITS = 24
 
+# A seed that tests have in more surroundings than this is common, such as one in
+# a passage that many of them quote.  Comparing each with each text would give
+# all pairs, so its surroundings are looked up by hashes instead.
+COMMON = 32
+
 _MIX = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 _BASE = 0x5851F42D4C957F2D
 _PIECE = 1 << 21
@@ -73,7 +80,8 @@ def contaminated(
     ``overlap_words``, the best stretch's equal words; and ``first_word`` and
     ``last_word``, where the seeds of overlaps with that test begin.
 
-    Of equal test passages the smallest test id stands for all.  Null and
+    Of equal test passages the smallest test id stands for all, and so it does
+    of over ``COMMON`` tests that differ only around a passage.  Null and
     empty texts overlap nothing, repeated rows of a document count as one, and
     other columns are ignored.
 
@@ -88,7 +96,16 @@ def contaminated(
         .withColumnRenamed("words", "test_words")
     )
     hits = seeds(docs, id, text, bit_map(probes)).select("seed", "id", "position", "words")
-    found = verified(hits.join(probes, "seed"))
+    # The seed of a shorter test is its whole text, so it has one surrounding.
+    common = probes.filter(F.col("n_words") >= SHORTEST).groupBy("seed").count()
+    common = common.filter(F.col("count") > COMMON).select("seed")
+    if common.isEmpty():
+        found = verified(hits.join(probes, "seed"))
+    else:
+        common, hits = stored(common, "common-seeds"), stored(hits, "seed-hits")
+        rare = hits.join(common, "seed", "left_anti").join(probes, "seed")
+        frequent = hits.join(common, "seed", "left_semi"), probes.join(common, "seed", "left_semi")
+        found = verified(rare).unionByName(looked_up(*frequent))
     by_item = found.groupBy("id", "item_id").agg(
         F.max("equal").alias("overlap_words"), F.min("position").alias("first_word"), F.max("position").alias("last_word")
     )
@@ -214,6 +231,8 @@ def spaced_seeds(
         for offset in mask:
             seed = (seed ^ hashes[offset : offset + m]) * _MIX[1]
             seed ^= seed >> np.uint64(31)
+        # The last two bits tell the mask.
+        seed = (seed & ~np.uint64(3)) | np.uint64(min(number, len(MASKS)))
         if known is not None:
             place = seed >> np.uint64(64 - _MAP_BITS)
             fits &= (known[0][place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -279,6 +298,71 @@ def verified(pairs: DataFrame) -> DataFrame:
     return pairs.select("id", "item_id", "position", "words", "test_words", "n_words").mapInArrow(run, schema)
 
 
+def looked_up(hits: DataFrame, probes: DataFrame) -> DataFrame:
+    """What ``verified`` finds, but for each hit only the smallest of the tests that equal it in the same words.
+
+    Both sides hash every stretch around a seed, whole and without each choice
+    of up to ``REPLACED`` of its words.  Tests with the same hash are one row
+    before the join, so a hit meets a fixed number of rows however many they are.
+    """
+    tests = stretch_keys(probes.select("seed", "test_words", "n_words", "item_id"), whole_tests=True)
+    tests = tests.groupBy("key").agg(F.min("item_id").alias("item_id"))
+    wanted = stretch_keys(hits.select("seed", "words", F.lit(STRETCH).cast("long"), "id", "position"), whole_tests=False)
+    return wanted.join(tests, "key").select("id", "item_id", "position", "equal")
+
+
+def stretch_keys(windows: DataFrame, whole_tests: bool) -> DataFrame:
+    """``(key, equal, ...)`` of all stretches in ``(seed, words, n_words, ...)``, with the further columns."""
+    schema = windows.select(F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("equal"), *windows.columns[3:]).schema
+    names = schema.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 1000):
+                batch = whole.slice(first, 1000)
+                words = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, _AROUND)
+                seed, n_words = batch.column(0).to_numpy().view(np.uint64), batch.column(2).to_numpy()
+                row, key, equal = hashed_stretches(seed, words, n_words if whole_tests else None)
+                rest = [batch.column(i).take(pa.array(row)) for i in range(3, batch.num_columns)]
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(equal), *rest], names=names)
+
+    return windows.mapInArrow(run, schema)
+
+
+def hashed_stretches(
+    seed: np.ndarray, words: np.ndarray, n_words: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and number of words of each stretch around a seed, without every choice of replaced words.
+
+    Tests of ``n_words`` that are shorter than a stretch count whole; texts,
+    without ``n_words``, have stretches of all those lengths.
+    """
+    rows, keys, equals = [], [], []
+    for number, mask in enumerate(MASKS):
+        of_mask = (seed & np.uint64(3)) == number
+        for length in range(SHORTEST, STRETCH + 1):
+            chosen = of_mask if n_words is None else of_mask & (np.minimum(n_words, STRETCH) == length)
+            for start in range(_BEFORE + 1):
+                if length < STRETCH and start + length <= _BEFORE + mask[-1]:
+                    continue
+                part = words[:, start : start + length]
+                row = np.flatnonzero(chosen & (part != 0).all(axis=1))
+                place = np.arange(1, length + 1, dtype=np.uint64) << np.uint64(32)
+                mixed = (part[row].astype(np.uint64) | place) * _MIX[0]
+                mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX[1]
+                mixed ^= mixed >> np.uint64(32)
+                total = mixed.sum(axis=1, dtype=np.uint64)
+                free = [i for i in range(length) if start + i - _BEFORE not in mask]
+                for n in range(REPLACED + 1 if length == STRETCH else 1):
+                    for left_out in combinations(free, n):
+                        # The count of choices so far tells this one from the others.
+                        key = total - mixed[:, list(left_out)].sum(axis=1, dtype=np.uint64) + np.uint64(len(keys))
+                        rows.append(row)
+                        keys.append(key)
+                        equals.append(np.full(len(row), length - n))
+    return np.concatenate(rows), np.concatenate(keys), np.concatenate(equals)
+
+
 def common_stretch(mine: np.ndarray, other: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """Equal words of the best stretch around each hit; 0 where too many are replaced."""
     equal = ((mine == other) & (mine != 0)).astype(np.int64)
