@@ -395,22 +395,27 @@ def test_revisits(spark):
     assert revisits.resolve_revisits(df.limit(0)).count() == 0
 
 
-def test_url_lists_match_a_check_of_every_rule(spark):
+@pytest.mark.parametrize("listed", [None, [], ["https://www.free.xyz/en/?x=1", "http://xnet", "http://xnet/#a", "http://www.b.com/en/", None, "free.xyz"]])
+def test_url_lists_match_a_check_of_every_rule(spark, listed):
     rules = [("com", "/", "allow"), ("b.com", "/en/", "block"), ("www.b.com", "/en/", "allow"), ("net", "/e", "block"), ("net", "/e", "allow"), ("org", None, "block"), ("io", "/xy", "allow"), ("a.io", "/", "block")]
     rnd = random.Random(8)
     urls = [None, "", "http://a.io/xyz", "b.com/en/", "http://", "HTTP://B.COM/en/x?y", "http://com", "http://xcom/", "http://a.b.com/en/?://", "http://b.com/en/x", "http://b.com/en/x"]
-    urls += [f"http://{rnd.choice(['www.b.com', 'x.www.b.com', 'b.com', 'a.net', 'o.org', 'xnet'])}{rnd.choice(['', '/', '/en/', '/en', '/EN/a', '/e#/en/'])}" for _ in range(40)]
+    urls += [f"http://{rnd.choice(['www.b.com', 'x.www.b.com', 'b.com', 'a.net', 'o.org', 'xnet', 'free.xyz', 'WWW.free.xyz'])}{rnd.choice(['', '/', '/en/', '/en', '/EN/a', '/e#/en/'])}" for _ in range(60)]
     got = url_lists.judge_urls(
         spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
         spark.createDataFrame(rules, "host string, path string, verdict string"),
+        None if listed is None else spark.createDataFrame([(u,) for u in listed], "url string"),
     ).collect()
+    # The last of the listed URLs has no host.
+    single = {"free.xyz/en", "xnet", "b.com/en"} if listed else set()
     assert len(got) == len(urls)
     for r in got:
         rest = (urls[r["page_id"]] or "").partition("://")[2]
         host, path = re.match(r"([^/?#]*)([^?#]*)", rest).groups()
         host = host.lower()
         fits = [(len(h + (p or "")), len(h), h + (p or ""), v) for h, p, v in rules if ("." + host).endswith("." + h) and path.startswith(p or "")]
-        best = max(fits, default=(0, 0, None, "allow"))
+        is_single = host.removeprefix("www.") + path.rstrip("/") in single
+        best = max(fits, default=(0, 0, None, "block" if is_single else "allow"))
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == (host, path, *best[2:])
 
 

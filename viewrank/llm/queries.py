@@ -113,7 +113,7 @@ def piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Every page's URL judged by the crawl's list."""
+def url_verdicts(spark: SparkSession, base: str, listed: DataFrame | None = None) -> DataFrame:
+    """Every page's URL judged by the crawl's rules and, where none fits, by the ``listed`` URLs."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_lists.judge_urls(read_table(spark, base, "pages"), rules)
+    return url_lists.judge_urls(read_table(spark, base, "pages"), rules, listed)

@@ -1,4 +1,4 @@
-"""Judge URLs by lists of host and path prefixes, behind a blocked Bloom filter."""
+"""Judge URLs by rules on host and path and by a list of single URLs, behind a blocked Bloom filter."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ WORDS = 4
 # (5 MB), which is what makes it safe to broadcast.  A fuller filter lets more
 # keys through to the exact join, with the same result.
 MAX_BLOCKS = 1 << 17
+# Starts the key of a single listed URL; no host or path holds it.
+_SINGLE = "?"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -26,15 +28,29 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", url: str = "url", default: str = "allow") -> DataFrame:
+def canonical(host: Column | str, path: Column | str) -> Column:
+    """What spellings of one page's URL share: no ``www.``, no slash at the end, no query and no fragment."""
+    return F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, "/+$", ""))
+
+
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    listed: DataFrame | None = None,
+    id: str = "page_id",
+    url: str = "url",
+    default: str = "allow",
+) -> DataFrame:
     """``(id, host, path, rule, verdict)`` of every row of ``pages``.
 
     ``rules`` has ``(host, path, verdict)``.  A rule fits its host and all
     subdomains if the URL's path starts with the rule's.  The longest fitting
     rule decides, of equally long ones that with the longer host; of a rule
     listed with two verdicts the alphabetically last, so ``block`` before ``allow``.
-    ``rule`` is its host and path, or null where none fits and ``default``
-    holds.  Rules with a null or an empty host are ignored.  A null URL has an
+    ``rule`` is its host and path, or null where none fits.  Then a URL is
+    blocked if ``listed``, a table of blocked URLs in a column ``url``, has it in
+    any spelling (``canonical``); else ``default`` holds.
+    Rules with a null or an empty host are ignored.  A null URL has an
     empty host and path.  Repeated rows are judged alike, and other columns are
     ignored.
 
@@ -43,26 +59,32 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", url: str
     and a hash join with the list removes its false positives.  Each distinct
     host and path is looked up once.
     """
-    listed = (
+    prefixes = (
         rules.filter(F.col("host") != "")
         .groupBy(F.concat("host", F.coalesce("path", F.lit(""))).alias("rule"))
         .agg(F.max("verdict").alias("verdict"), F.max(F.length(F.coalesce("path", F.lit("")))).alias("path_length"))
     )
     host, path = host_and_path(column(url).cast("string"))
     judged = pages.select(column(id).alias(id), host.alias("host"), path.alias("path"))
-    lengths = sorted(row[0] for row in listed.select("path_length").distinct().collect())
+    lengths = sorted(row[0] for row in prefixes.select("path_length").distinct().collect())
+    if listed is None:
+        entries, wanted = prefixes, _keys(lengths)
+    else:
+        single = F.concat(F.lit(_SINGLE), canonical(*host_and_path(F.col("url").cast("string")))).alias("rule")
+        single = listed.select(single).filter(F.col("rule") != _SINGLE).distinct()
+        entries = prefixes.unionByName(single.select("rule", F.lit("block").alias("verdict"), F.lit(0).alias("path_length")))
+        wanted = F.concat(_keys(lengths), F.array(F.concat(F.lit(_SINGLE), canonical("host", "path"))))
     # No rule fits without a host, and all such rows would meet in one task of the join.
     hosted, bare = judged.filter("host != ''"), judged.filter("host = ''")
-    keys = hosted.select("host", "path").distinct().withColumn("rule", F.explode(_keys(lengths)))
-    best = (
-        _possible(keys, listed)
-        .join(listed, "rule")
-        .groupBy("host", "path")
-        .agg(F.max(F.struct(F.length("rule").alias("length"), -F.col("path_length"), "rule", "verdict")).alias("best"))
-    )
-    found = hosted.join(best, ["host", "path"], "left").select(
-        column(id), "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    )
+    keys = hosted.select("host", "path").distinct().withColumn("rule", F.explode(wanted))
+    # Any rule goes before the list of single URLs.
+    is_rule = ~F.startswith("rule", F.lit(_SINGLE))
+    length = F.length("rule").alias("length")
+    order = F.struct(is_rule.alias("is_rule"), length, -F.col("path_length"), "rule", "verdict")
+    best = _possible(keys, entries).join(entries, "rule").groupBy("host", "path").agg(F.max(order).alias("best"))
+    rule = F.when(F.col("best.is_rule"), F.col("best.rule")).alias("rule")
+    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    found = hosted.join(best, ["host", "path"], "left").select(column(id), "host", "path", rule, verdict)
     nothing = [F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict")]
     return found.unionByName(bare.select(column(id), "host", "path", *nothing))
 
