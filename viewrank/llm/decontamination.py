@@ -313,7 +313,8 @@ def looked_up(hits: DataFrame, probes: DataFrame) -> DataFrame:
 
 def stretch_keys(windows: DataFrame, whole_tests: bool) -> DataFrame:
     """``(key, equal, ...)`` of all stretches in ``(seed, words, n_words, ...)``, with the further columns."""
-    schema = windows.select(F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("equal"), *windows.columns[3:]).schema
+    new = [F.lit(0).cast("long").alias(name) for name in ("key", "equal")]
+    schema = windows.select(*new, *windows.columns[3:]).schema
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
