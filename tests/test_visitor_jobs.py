@@ -12,6 +12,7 @@ from viewrank.operators import sessions
 from viewrank.operators.changes import changes, rank_changes
 from viewrank.plans import models
 from viewrank.plans.analytics import co_view_pairs, weekly_retention
+from viewrank.plans.visitors import shared_visits
 
 IDLE = sessions.VISIT_IDLE_MS
 GOAL = "https://shop.test/checkout"
@@ -150,3 +151,13 @@ def test_segment_affinity_adds_up_to_all_pairs(spark):
         assert r.lift == r.sessions * r.segment_sessions / (r.sessions_a * r.sessions_b)
     pairs = co_view_pairs(views.dropna().distinct()).collect()
     assert total == {(r.brand_a, r.brand_b): r.sessions for r in pairs}
+
+
+def test_shared_visits_are_counted_across_batches(spark):
+    lists = spark.createDataFrame([(1, [2, 3]), (1, [3]), (2, [3])] * 5, "item int, others array<int>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        found = {tuple(r) for r in shared_visits(lists, 6).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == {(1, 3, 10)}
