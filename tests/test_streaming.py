@@ -163,3 +163,10 @@ def test_a_folder_for_one_day_reads_and_writes_that_day(spark):
     assert spark.read.parquet(f"{state}/totals/change=4").count() == 1
     assert spark.read.parquet(f"{state}/edges/change=4").count() == 1
     assert log.process("empty", df.limit(0)) and log.current_totals().count() == 50
+
+
+def test_a_new_view_changes_only_the_gap_it_falls_into(spark):
+    rows = [("s", 0, "a", "Ava", [1, -1]), ("s", 10, "b", "Bo", [1, -1]), ("s", 4, "c", "Cy", [1])]
+    views = spark.createDataFrame(rows, "session_id string, ts_ms long, url string, brand_name string, signs array<int>")
+    found = {(r.brand_name, r.views, r.timed, int(r.time)) for r in incremental._changes(views).collect()}
+    assert found == {("Ava", 0, 0, -6), ("Cy", 1, 1, 6)}
