@@ -148,3 +148,14 @@ def test_pagerank_raises_when_it_does_not_converge(spark):
     edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("c", "b", 1.0)], "src string, dst string, weight double")
     with pytest.raises(RuntimeError, match="not converged"):
         graph.pagerank(edges, max_iter=10)
+
+
+def test_share_vectors_hold_only_viewed_brands(spark):
+    rows = [("a", "Ava"), ("a", "Bo"), ("b", "Cy"), ("c", None)]
+    vectors = models.brand_share_vectors(spark.createDataFrame(rows, "session_id string, brand_name string"))
+    found = {r.session_id: r.features for r in vectors.collect()}
+    assert {s: (v.size, v.indices.tolist(), v.values.tolist()) for s, v in found.items()} == {
+        "a": (3, [0, 1], [0.5, 0.5]),
+        "b": (3, [2], [1.0]),
+        "c": (3, [], []),
+    }

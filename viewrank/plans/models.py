@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,20 +147,21 @@ def next_brand_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def brand_share_vectors(views: DataFrame) -> DataFrame:
-    """Per visitor, a dense vector of view shares over all brands (``session_id, features``)."""
+    """Per visitor, a sparse vector of view shares over all brands (``session_id, features``).
+
+    A visitor views few of the brands, so vectors do not grow with their number.
+    """
     counts = ranking.brand_views(views.filter(F.col("brand_name").isNotNull()))
     totals = ranking.brand_views(views).groupBy("session_id").agg(F.sum("count").alias("total"))
     brands = _indexed(counts, "brand_name", "item")
     n = brands.count()
     shares = counts.join(brands, "brand_name").join(totals, "session_id")
     shares = shares.select("session_id", "item", (F.col("count") / F.col("total")).alias("share"))
-    per = shares.groupBy("session_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("item", "share"))).alias("m")
-    )
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0)))
+    per = shares.groupBy("session_id").agg(F.collect_list(F.struct("item", "share")).alias("shares"))
+    vector = F.udf(lambda shares: Vectors.sparse(n, [tuple(s) for s in shares or []]), VectorUDT())
     # A visitor of no known brand has a share of 0 in each.
     everyone = totals.select("session_id").filter(F.col("session_id").isNotNull()).join(per, "session_id", "left")
-    return everyone.select("session_id", array_to_vector(dense).alias("features"))
+    return everyone.select("session_id", vector("shares").alias("features"))
 
 
 def segment_sessions(views: DataFrame, k: int = SEGMENTS, seed: int = MODEL_SEED) -> DataFrame:
