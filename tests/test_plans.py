@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from viewrank.plans import analytics, rankings
+from viewrank.operators import quality
+from viewrank.plans import analytics, rankings, roundtrips
 
 
 def plan_of(df) -> str:
@@ -36,3 +37,10 @@ def test_day_range_reaches_the_scan(spark, sf001):
 def test_co_views_join_only_deduplicated_pairs(spark, sf001):
     plan = plan_of(analytics.brand_co_view_pairs(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_copies_are_brought_together_before_they_are_counted(spark):
+    log = spark.createDataFrame([("s", "u", "1", "2024-01-01")] * 2, "session_id string, url string, timestamp string, partition string")
+    copies = quality.delivery_copies(log)
+    assert copies._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
+    assert [r.copies for r in copies.collect()] == [2]

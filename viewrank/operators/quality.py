@@ -28,8 +28,12 @@ def classify_views(page_views: DataFrame, base_url: str = BASE_URL) -> DataFrame
 
 
 def delivery_copies(page_views: DataFrame) -> DataFrame:
-    """One row per distinct raw row with the number of times it was delivered."""
-    return page_views.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct raw row with the number of times it was delivered.
+
+    Few rows come twice, so counting before the shuffle would only hold all
+    rows of a task in memory; equal rows are brought together first.
+    """
+    return page_views.select(*RAW_COLUMNS).repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def known_items(dictionary: DataFrame, broadcast: bool | None = None) -> DataFrame:
