@@ -44,3 +44,9 @@ def test_copies_are_brought_together_before_they_are_counted(spark):
     copies = quality.delivery_copies(log)
     assert copies._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
     assert [r.copies for r in copies.collect()] == [2]
+
+
+def test_a_log_without_rejected_views_has_an_empty_quarantine(spark, tmp_path):
+    log = spark.createDataFrame([("s", "https://shop.test/Ava1", "1", "2024-01-01")], "session_id string, url string, timestamp string, partition string")
+    clean, quarantine = roundtrips.split_valid_views(log, f"{tmp_path}/views")
+    assert [spark.read.parquet(p).count() for p in (clean, quarantine)] == [1, 0]

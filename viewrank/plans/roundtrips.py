@@ -62,13 +62,14 @@ def synthetic_logs(
 def split_valid_views(page_views: DataFrame, dest: str) -> tuple[str, str]:
     """Write usable views to a clean table and rejected ones, with reason, to quarantine.
 
-    One pass: rows are classified once and written partitioned by status, so
     ``<dest>/status=clean`` is the clean table and ``<dest>/status=quarantine``
-    the quarantine.  Returns the two folders.
+    the quarantine.  Each is written by a pass of its own: one pass for both
+    would have every task sort all its rows by status first.  Returns the two
+    folders.
     """
     classified = quality.classify_views(page_views)
-    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    classified.withColumn("status", status).write.partitionBy("status").parquet(dest)
+    classified.filter(F.col("reason").isNull()).write.parquet(f"{dest}/status=clean")
+    classified.filter(F.col("reason").isNotNull()).write.parquet(f"{dest}/status=quarantine")
     return f"{dest}/status=clean", f"{dest}/status=quarantine"
 
 
