@@ -161,3 +161,10 @@ def test_shared_visits_are_counted_across_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found == {(1, 3, 10)}
+
+
+def test_only_visitors_with_a_goal_are_shuffled_for_credits(spark):
+    rows = [("goal", 1, "u", "Ava", "1"), ("goal", 2, GOAL, None, "2"), ("none", 1, "u", "Ava", "3")]
+    views = spark.createDataFrame(rows, "session_id string, ts_ms long, url string, brand_name string, delivery string")
+    plan = sessions.credited_brands(views, GOAL)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
