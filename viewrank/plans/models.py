@@ -42,7 +42,7 @@ def recommend_brands(views: DataFrame, top_k: int = RECOMMENDATIONS, rank: int =
     are numbered by distributed sorts, never collected on the driver.
     """
     shared_dir(views.sparkSession)
-    counts = ranking.brand_views(_known(views))
+    counts = stored(ranking.brand_views(_known(views)), "brand-views")
     users = _indexed(counts, "session_id", "user")
     items = _indexed(counts, "brand_name", "item")
     ratings = counts.join(users, "session_id").join(items, "brand_name").select(
@@ -61,28 +61,32 @@ def recommend_brands(views: DataFrame, top_k: int = RECOMMENDATIONS, rank: int =
         seed=seed,
         checkpointInterval=5,
     )
-    model = als.fit(ratings)
-    recs = _best_scored(model, ratings, top_k)
-    fresh = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    top = ranking.top_per_group(fresh, ["user"], "score", "item", top_k)
+    ratings = stored(ratings, "brand-ratings")
+    top = _best_unseen(als.fit(ratings), ratings, top_k)
     return top.join(users, "user").join(items, "item").select("session_id", "brand_name", "score", "rank")
 
 
-def _best_scored(model: ALSModel, ratings: DataFrame, top_k: int) -> DataFrame:
-    """Each visitor's best brands by score, enough that ``top_k`` unseen ones are among them.
+def _best_unseen(model: ALSModel, ratings: DataFrame, top_k: int) -> DataFrame:
+    """Each visitor's ``top_k`` best brands by score among those not viewed: ``user, item, score, rank``.
 
     Visitors are taken together by how many brands they viewed, up to the next
     power of two: that many and ``top_k`` more are asked for, not all brands.
-    Of brands with equal scores at that limit, any may be left out.
+    Of brands with equal scores at that limit, any may be left out.  Viewed
+    brands are taken out of a visitor's list before it is spread over rows.
     """
     power = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
-    seen = stored(ratings.groupBy("user").agg(power.alias("power")), "brands-seen")
+    seen = ratings.groupBy("user").agg(power.alias("power"), F.collect_list("item").alias("seen"))
+    seen = stored(seen, "brands-seen")
     powers = sorted(r["power"] for r in seen.select("power").distinct().collect())
     parts = [model.recommendForUserSubset(seen.filter(F.col("power") == p), (1 << p) + top_k) for p in powers]
     # Without any visitor there is nothing to put together.
     recs = reduce(DataFrame.unionByName, parts or [model.recommendForUserSubset(seen, top_k)])
-    recs = recs.select("user", F.explode("recommendations").alias("r"))
-    return recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
+    unseen = F.filter("recommendations", lambda r: ~F.array_contains("seen", r["item"]))
+    # Ties go to the brand with the smaller number.
+    order = F.transform(unseen, lambda r: F.struct((-r["rating"]).alias("falling"), r["item"].alias("item")))
+    best = F.slice(F.sort_array(order), 1, top_k)
+    top = recs.join(seen.select("user", "seen"), "user").select("user", F.posexplode(best).alias("at", "r"))
+    return top.select("user", "r.item", (-F.col("r.falling")).alias("score"), (F.col("at") + 1).alias("rank"))
 
 
 def brand_recommendations(spark: SparkSession, base: str) -> DataFrame:
@@ -151,8 +155,9 @@ def brand_share_vectors(views: DataFrame) -> DataFrame:
 
     A visitor views few of the brands, so vectors do not grow with their number.
     """
-    counts = ranking.brand_views(views.filter(F.col("brand_name").isNotNull()))
-    totals = ranking.brand_views(views).groupBy("session_id").agg(F.sum("count").alias("total"))
+    every = stored(ranking.brand_views(views), "brand-views")
+    counts = every.filter(F.col("brand_name").isNotNull())
+    totals = every.groupBy("session_id").agg(F.sum("count").alias("total"))
     brands = _indexed(counts, "brand_name", "item")
     n = brands.count()
     shares = counts.join(brands, "brand_name").join(totals, "session_id")
@@ -166,7 +171,8 @@ def brand_share_vectors(views: DataFrame) -> DataFrame:
 
 def segment_sessions(views: DataFrame, k: int = SEGMENTS, seed: int = MODEL_SEED) -> DataFrame:
     """``session_id, segment``: k-means clusters of visitors' brand-share profiles."""
-    vectors = brand_share_vectors(views)
+    # Training reads the vectors many times, and now and then only the first of them.
+    vectors = stored(brand_share_vectors(views), "brand-shares")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("session_id", "segment")
 
