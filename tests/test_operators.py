@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from viewrank.functions import hour_of_day, item_key, local_day, millis, parse_day, time_bucket
-from viewrank.operators import dwell, enrich, ranking
+from viewrank.operators import dwell, enrich, quality, ranking
 from viewrank.operators.neighbors import with_neighbors
 from viewrank.operators.ordering import falling, number_between_cuts, number_in_order, rising
 
@@ -185,3 +185,10 @@ def test_numbering_between_cuts_matches_a_sort(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert number_between_cuts(df.limit(0), keys).count() == 0
+
+
+def test_a_longer_log_takes_more_tasks_to_count_copies(spark):
+    rows = spark.range(1000).selectExpr(*[f"string(id % 900) {c}" for c in ("session_id", "url", "timestamp", "partition")])
+    copies = quality.delivery_copies(rows, rows_per_task=20)
+    assert copies.rdd.getNumPartitions() == 50
+    assert {(r["copies"], r["count"]) for r in copies.groupBy("copies").count().collect()} == {(1, 800), (2, 100)}

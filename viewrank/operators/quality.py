@@ -9,6 +9,8 @@ from viewrank.functions import BASE_URL, item_key, local_day, millis
 from viewrank.operators.enrich import MAX_BROADCAST_ITEMS, fits_broadcast
 
 RAW_COLUMNS = ["session_id", "url", "timestamp", "partition"]
+# So many different raw rows take a few hundred megabytes of a task.
+ROWS_PER_TASK = 500_000
 
 
 def classify_views(page_views: DataFrame, base_url: str = BASE_URL) -> DataFrame:
@@ -27,13 +29,17 @@ def classify_views(page_views: DataFrame, base_url: str = BASE_URL) -> DataFrame
     return page_views.select(*RAW_COLUMNS, ts.alias("ts_ms"), reason.alias("reason"))
 
 
-def delivery_copies(page_views: DataFrame) -> DataFrame:
+def delivery_copies(page_views: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per distinct raw row with the number of times it was delivered.
 
     Few rows come twice, so counting before the shuffle would only hold all
-    rows of a task in memory; equal rows are brought together first.
+    rows of a task in memory; equal rows are brought together first.  For the
+    same reason a task's memory follows its rows: a longer log takes more
+    tasks, of about ``rows_per_task`` rows each.
     """
-    return page_views.select(*RAW_COLUMNS).repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rows = page_views.select(*RAW_COLUMNS)
+    tasks = max(-(-rows.count() // rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def known_items(dictionary: DataFrame, broadcast: bool | None = None) -> DataFrame:
