@@ -8,11 +8,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from viewrank.operators import sessions
+from viewrank.operators import dwell, sessions
 from viewrank.operators.changes import changes, rank_changes
 from viewrank.plans import models
 from viewrank.plans.analytics import co_view_pairs, weekly_retention
-from viewrank.plans.visitors import shared_visits
+from viewrank.plans.visitors import foretold_views, shared_visits
 
 IDLE = sessions.VISIT_IDLE_MS
 GOAL = "https://shop.test/checkout"
@@ -168,3 +168,11 @@ def test_only_visitors_with_a_goal_are_shuffled_for_credits(spark):
     views = spark.createDataFrame(rows, "session_id string, ts_ms long, url string, brand_name string, delivery string")
     plan = sessions.credited_brands(views, GOAL)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
+
+
+def test_time_after_the_cutoff_does_not_count_for_the_reports_before_it(spark):
+    midnight = 1704661200000  # 2024-01-08 00:00 at UTC+3
+    seen = [(-3000, "Ava"), (-1000, "Bo"), (5000, "Ava"), (6000, "Bo"), (7000, "Bo")]
+    views = spark.createDataFrame([("s", midnight + t, b, b) for t, b in seen], "session_id string, ts_ms long, url string, brand_name string")
+    found = foretold_views(dwell.with_next_view(views), dt.date(2024, 1, 8), top_x=1).collect()
+    assert {(r.kind, r.sessions, r.views, r.hits) for r in found} == {(k, 1, 3, 1) for k in ("byCount", "byTime", "byTimeZero")}
