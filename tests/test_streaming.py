@@ -6,15 +6,18 @@ runs over part of them, stops, and restarts from its checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 from compare import assert_same_rows
 
 from viewrank.operators import enrich
 from viewrank.plans.rankings import top_brands_by_count, top_brands_by_time
+from viewrank.sources import files
 from viewrank.streaming import incremental, streams
 
 RAW = "session_id string, url string, timestamp string, partition string"
@@ -170,3 +173,20 @@ def test_a_new_view_changes_only_the_gap_it_falls_into(spark):
     views = spark.createDataFrame(rows, "session_id string, ts_ms long, url string, brand_name string, signs array<int>")
     found = {(r.brand_name, r.views, r.timed, int(r.time)) for r in incremental._changes(views).collect()}
     assert found == {("Ava", 0, 0, -6), ("Cy", 1, 1, 6)}
+
+
+def test_both_reports_of_a_day_are_written_at_once(spark, monkeypatch):
+    rows = [("s1", "https://shop.test/A1", str(T0), DAYS[0]), ("s1", "https://shop.test/B1", str(T0 + 5000), DAYS[0])]
+    log = incremental.DailyLog(spark, tempfile.mkdtemp(prefix="viewrank-daily-"), dictionary(spark))
+    log.process(DAYS[0], spark.createDataFrame(rows, RAW))
+    both, write = threading.Barrier(2, timeout=60), files.write_report
+
+    def write_with_the_other(*args, **options):
+        both.wait()
+        return write(*args, **options)
+
+    monkeypatch.setattr(files, "write_report", write_with_the_other)
+    dest = tempfile.mkdtemp(prefix="viewrank-reports-")
+    written = log.publish(dest, dt.date(2024, 2, 1))
+    assert written == {kind: f"{dest}/{kind}/2024-02-01" for kind in ("byCount", "byTime")}
+    assert files.read_report(spark, dest, "byCount", dt.date(2024, 2, 1)).count() == 2
