@@ -34,12 +34,14 @@ def delivery_copies(page_views: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
 
     Few rows come twice, so counting before the shuffle would only hold all
     rows of a task in memory; equal rows are brought together first.  For the
-    same reason a task's memory follows its rows: a longer log takes more
-    tasks, of about ``rows_per_task`` rows each.
+    same reason a task's memory follows its rows: a log with over
+    ``rows_per_task`` rows for each shuffle partition takes more tasks.
     """
     rows = page_views.select(*RAW_COLUMNS)
-    tasks = max(-(-rows.count() // rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = -(-rows.count() // rows_per_task)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartition(tasks, *RAW_COLUMNS) if tasks > usual else rows.repartition(*RAW_COLUMNS)
+    return dealt.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def known_items(dictionary: DataFrame, broadcast: bool | None = None) -> DataFrame:
