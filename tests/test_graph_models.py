@@ -159,3 +159,9 @@ def test_share_vectors_hold_only_viewed_brands(spark):
         "b": (3, [2], [1.0]),
         "c": (3, [], []),
     }
+
+
+def test_share_vectors_are_built_without_python_rows(spark):
+    views = spark.createDataFrame([("a", "Ava"), ("b", "Bo")], "session_id string, brand_name string")
+    plan = models.brand_share_vectors(views)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan

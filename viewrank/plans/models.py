@@ -5,17 +5,18 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewrank.operators import dwell as dwell_ops
 from viewrank.operators import ranking
 from viewrank.operators.ordering import number_in_order
 from viewrank.plans.rankings import load_branded_views
 from viewrank.plans.analytics import co_view_pairs
-from viewrank.sources.tables import shared_dir, stored
+from viewrank.sources.tables import new_run_dir, shared_dir, stored
 
 RECOMMENDATIONS = 5
 SEGMENTS = 8
@@ -155,24 +156,38 @@ def brand_share_vectors(views: DataFrame) -> DataFrame:
 
     A visitor views few of the brands, so vectors do not grow with their number.
     """
-    every = stored(ranking.brand_views(views), "brand-views")
-    counts = every.filter(F.col("brand_name").isNotNull())
-    totals = every.groupBy("session_id").agg(F.sum("count").alias("total"))
-    brands = _indexed(counts, "brand_name", "item")
+    return _share_vectors(stored(ranking.brand_views(views), "brand-views"))
+
+
+def _share_vectors(counts: DataFrame) -> DataFrame:
+    """``brand_share_vectors`` from the views per (session, brand)."""
+    brands = _indexed(counts.filter(F.col("brand_name").isNotNull()), "brand_name", "item")
     n = brands.count()
-    shares = counts.join(brands, "brand_name").join(totals, "session_id")
-    shares = shares.select("session_id", "item", (F.col("count") / F.col("total")).alias("share"))
-    per = shares.groupBy("session_id").agg(F.collect_list(F.struct("item", "share")).alias("shares"))
-    vector = F.udf(lambda shares: Vectors.sparse(n, [tuple(s) for s in shares or []]), VectorUDT())
-    # A visitor of no known brand has a share of 0 in each.
-    everyone = totals.select("session_id").filter(F.col("session_id").isNotNull()).join(per, "session_id", "left")
-    return everyone.select("session_id", vector("shares").alias("features"))
+    # Views of no known brand count in the total alone.
+    viewed = F.when(F.col("item").isNotNull(), F.struct("item", "count"))
+    visitors = counts.filter(F.col("session_id").isNotNull()).join(F.broadcast(brands), "brand_name", "left")
+    visitors = visitors.groupBy("session_id").agg(
+        F.sum("count").alias("total"), F.sort_array(F.collect_list(viewed)).alias("viewed")
+    )
+    # Written field by field as a sparse vector is stored, and read back as one: no row passes through Python.
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(n).cast("int").alias("size"),
+        F.col("viewed.item").alias("indices"),
+        F.transform("viewed", lambda v: v["count"] / F.col("total")).alias("values"),
+    )
+    path = new_run_dir(counts.sparkSession, "brand-shares")
+    visitors.select("session_id", sparse.alias("features")).write.parquet(path)
+    schema = T.StructType([T.StructField("session_id", T.StringType()), T.StructField("features", VectorUDT())])
+    return counts.sparkSession.read.schema(schema).parquet(path)
 
 
 def segment_sessions(views: DataFrame, k: int = SEGMENTS, seed: int = MODEL_SEED) -> DataFrame:
     """``session_id, segment``: k-means clusters of visitors' brand-share profiles."""
-    # Training reads the vectors many times, and now and then only the first of them.
-    vectors = stored(brand_share_vectors(views), "brand-shares")
+    return _clustered(brand_share_vectors(views), k, seed)
+
+
+def _clustered(vectors: DataFrame, k: int = SEGMENTS, seed: int = MODEL_SEED) -> DataFrame:
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("session_id", "segment")
 
@@ -189,21 +204,26 @@ def affinity_by_segment(views: DataFrame, segments: DataFrame) -> DataFrame:
     segment where a visitor viewed both brands; the counts behind the lift are
     returned with it.
     """
-    brands = _known(views).select("session_id", "brand_name").distinct().join(segments, "session_id")
-    brands = stored(brands, "segment-brands")
+    brands = _known(views).select("session_id", "brand_name").distinct()
+    # Numbers in the order of the names: every task counts most pairs there are, and must hold them in memory.
+    numbers = _indexed(brands, "brand_name", "item")
+    brands = brands.join(F.broadcast(numbers), "brand_name").join(segments, "session_id")
+    brands = stored(brands.select("session_id", "segment", F.col("item").alias("brand_name")), "segment-brands")
     sizes = brands.groupBy("segment").agg(F.countDistinct("session_id").alias("segment_sessions"))
     reach = brands.groupBy("segment", "brand_name").agg(F.count(F.lit(1)).alias("n"))
-    of_a = reach.select("segment", F.col("brand_name").alias("brand_a"), F.col("n").alias("sessions_a"))
-    of_b = reach.select("segment", F.col("brand_name").alias("brand_b"), F.col("n").alias("sessions_b"))
+    reach = reach.withColumnRenamed("brand_name", "item").join(F.broadcast(numbers), "item")
+    of_a, of_b = (
+        reach.select("segment", F.col("item").alias(f"brand_{x}"), F.col("brand_name").alias(f"name_{x}"), F.col("n").alias(f"sessions_{x}"))
+        for x in "ab"
+    )
     pairs = co_view_pairs(brands, within=["segment"])
     pairs = pairs.join(of_a, ["segment", "brand_a"]).join(of_b, ["segment", "brand_b"]).join(sizes, "segment")
     lift = F.col("sessions") * F.col("segment_sessions") / (F.col("sessions_a") * F.col("sessions_b"))
-    return pairs.select(
-        "segment", "brand_a", "brand_b", "sessions", "sessions_a", "sessions_b", "segment_sessions", lift.alias("lift")
-    )
+    names = [F.col("name_a").alias("brand_a"), F.col("name_b").alias("brand_b")]
+    return pairs.select("segment", *names, "sessions", "sessions_a", "sessions_b", "segment_sessions", lift.alias("lift"))
 
 
 def brand_affinity_by_segment(spark: SparkSession, base: str) -> DataFrame:
     """Brand pairs that go together within each visitor segment, to target campaigns."""
-    views = _known(load_branded_views(spark, base))
-    return affinity_by_segment(views, segment_sessions(views))
+    counts = stored(ranking.brand_views(_known(load_branded_views(spark, base))), "brand-views")
+    return affinity_by_segment(counts, _clustered(_share_vectors(counts)))
