@@ -80,6 +80,22 @@ def test_views_ranking_stream(spark):
     assert_same_rows(streams.read_ranking(spark, out).toPandas(), batch.toPandas())
 
 
+def test_a_replayed_batch_of_the_views_ranking_counts_once(spark):
+    rows, dic = made_up_views(), dictionary(spark)
+    root = tempfile.mkdtemp(prefix="viewrank-stream-")
+    land(spark, rows, f"{root}/landing", DAYS)
+    start = lambda: streams.start_ranked_views_stream(spark, f"{root}/landing", dic, f"{root}/out", f"{root}/ckpt", files_per_batch=2)
+    start().awaitTermination()
+    # The stop: the last batch was published but not yet recorded as done.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{root}/ckpt/commits/{name}")
+    start().awaitTermination()
+    batch = top_brands_by_count(enrich.branded_views(spark.createDataFrame(rows, RAW), dic))
+    assert_same_rows(streams.read_ranking(spark, f"{root}/out").toPandas(), batch.toPandas())
+    # The counts lie in the standing table, not in the executors' memory too.
+    assert not os.path.exists(f"{root}/ckpt/state")
+
+
 def test_time_ranking_stream_out_of_order(spark):
     rows, dic = made_up_views(), dictionary(spark)
     out = run_two_parts(
