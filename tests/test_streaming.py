@@ -96,6 +96,20 @@ def test_a_replayed_batch_of_the_views_ranking_counts_once(spark):
     assert not os.path.exists(f"{root}/ckpt/state")
 
 
+def test_visits_are_put_together_before_the_shuffle(spark, capsys):
+    root = tempfile.mkdtemp(prefix="viewrank-stream-")
+    rows = [("s1", None, str(T0 + m * 60_000), DAYS[0]) for m in (0, 20, 40, 90)] + [("end-marker", None, str(T0 + 9 * DAY), None)]
+    spark.createDataFrame(rows, RAW).repartition(3).write.parquet(f"{root}/landing")
+    query = streams.start_visits_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", files_per_batch=9)
+    query.awaitTermination()
+    found = spark.read.parquet(f"{root}/out/visits").collect()
+    assert {tuple(r) for r in found} == {("s1", T0, T0 + 40 * 60_000, 3), ("s1", T0 + 90 * 60_000, T0 + 90 * 60_000, 1)}
+    capsys.readouterr()
+    query.explain()
+    # Spark prints a plan from its last step to its first.
+    assert "MergingSessions" in capsys.readouterr().out.split("Exchange", 1)[1]
+
+
 def test_time_ranking_stream_out_of_order(spark):
     rows, dic = made_up_views(), dictionary(spark)
     out = run_two_parts(
