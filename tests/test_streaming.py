@@ -12,13 +12,16 @@ import random
 import tempfile
 import threading
 
+import pytest
 from pyspark.sql import functions as F
 from compare import assert_same_rows
 
 from viewrank.operators import enrich
+from viewrank.operators.ranking import top_brands
 from viewrank.plans.rankings import top_brands_by_count, top_brands_by_time
 from viewrank.sources import files
 from viewrank.streaming import incremental, streams
+from viewrank.streaming.state import MergedTable
 
 RAW = "session_id string, url string, timestamp string, partition string"
 DAY = 86_400_000
@@ -205,6 +208,31 @@ def test_a_new_view_changes_only_the_gap_it_falls_into(spark):
     assert found == {("Ava", 0, 0, -6), ("Cy", 1, 1, 6)}
 
 
+def test_folders_of_local_days_share_no_slice(spark):
+    # Made-up views an hour after local midnight and an hour before the next: two UTC days, one local day.
+    rows = [("s1", "https://shop.test/A1", str(T0 + d * DAY + h * 3_600_000), DAYS[d]) for d in range(3) for h in (1, 23)]
+    df, state = spark.createDataFrame(rows, RAW), tempfile.mkdtemp(prefix="viewrank-daily-")
+    log = incremental.DailyLog(spark, state, dictionary(spark))
+    for day in DAYS[:3]:
+        log.process(day, df.filter(F.col("partition") == day))
+    slices = [{n for n in os.listdir(f"{state}/views/delivered={day}") if n.startswith("at=")} for day in DAYS[:3]]
+    assert [len(s) for s in slices] == [1, 1, 1] and len(set.union(*slices)) == 3
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_groups_that_a_step_changed_take_one_shuffle(spark, monkeypatch, capsys, broadcast_rows):
+    monkeypatch.setattr(enrich, "MAX_BROADCAST_ITEMS", broadcast_rows)
+    table = MergedTable(spark, tempfile.mkdtemp(prefix="viewrank-table-"), ["session_id", "brand_name"], {"count": F.sum})
+    kinds = "session_id string, brand_name string, count long"
+    table.add(spark.createDataFrame([("s1", "Alder", 1), ("s1", "Birch", 2), ("s2", "Alder", 5), (None, None, 3)], kinds), 1)
+    table.add(spark.createDataFrame([("s1", "Alder", 4), (None, "Birch", 1)], kinds), 2)
+    found = table.changed_groups(2, "session_id")
+    want = {("s1", "Alder", 5, True), ("s1", "Birch", 2, False), (None, None, 3, False), (None, "Birch", 1, True)}
+    assert {tuple(r) for r in found.collect()} == want
+    top_brands(found, "count").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1 + (broadcast_rows > 0)  # the groups to broadcast
+
+
 def test_both_reports_of_a_day_are_written_at_once(spark, monkeypatch):
     rows = [("s1", "https://shop.test/A1", str(T0), DAYS[0]), ("s1", "https://shop.test/B1", str(T0 + 5000), DAYS[0])]
     log = incremental.DailyLog(spark, tempfile.mkdtemp(prefix="viewrank-daily-"), dictionary(spark))
